@@ -1,0 +1,159 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is one self-contained query over the raw tables, registered as
+views under their own names. Tests run them in DuckDB and compare the Spark
+jobs with the result. "File order" is the scan order of each raw table.
+"""
+
+from __future__ import annotations
+
+_TS = "'%Y-%m-%d %H:%M:%S'"
+
+
+def _title(x: str) -> str:
+    return (
+        f"array_to_string(list_transform(regexp_extract_all({x}, '(\\p{{L}}+|\\P{{L}}+)'), "
+        "lambda r: CASE WHEN regexp_matches(r, '^\\p{L}') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '')"
+    )
+
+
+def _nan_null(x: str) -> str:
+    # DuckDB's isnan() misses NaN read from Parquet, so NaN is recognised by its text form.
+    return f"CASE WHEN lower(CAST({x} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {x} END"
+
+
+def _ts(x: str) -> str:
+    return f"strptime({x}, {_TS})"
+
+
+def _median_ts(x: str) -> str:
+    return f"make_timestamp(CAST(floor(quantile_cont(epoch_us({x}), 0.5)) AS BIGINT))"
+
+
+# Cleaned tables as common table expressions, in the order the cleaning jobs run.
+CLEANED_TABLES_CTE = f"""
+orders_numbered AS (SELECT *, row_number() OVER () AS _rn FROM shop_orders),
+orders_first AS (
+  SELECT * EXCLUDE (_rn, _k) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _rn) AS _k FROM orders_numbered)
+  WHERE _k = 1),
+orders_parsed AS (
+  SELECT order_id, customer_id, order_status,
+         {_ts('order_purchase_timestamp')} AS order_purchase_timestamp,
+         coalesce({_ts('order_approved_at')}, {_ts('order_purchase_timestamp')}) AS order_approved_at,
+         {_ts('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+         {_ts('order_delivered_customer_date')} AS order_delivered_customer_date,
+         {_ts('order_estimated_delivery_date')} AS order_estimated_delivery_date
+  FROM orders_first),
+status_medians AS (
+  SELECT order_status,
+         {_median_ts('order_delivered_carrier_date')} AS med_carrier,
+         {_median_ts('order_delivered_customer_date')} AS med_customer
+  FROM orders_parsed WHERE order_status IS NOT NULL GROUP BY order_status),
+clean_orders AS (
+  SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at,
+         coalesce(o.order_delivered_carrier_date, m.med_carrier) AS order_delivered_carrier_date,
+         coalesce(o.order_delivered_customer_date, m.med_customer) AS order_delivered_customer_date,
+         o.order_estimated_delivery_date
+  FROM orders_parsed o LEFT JOIN status_medians m ON o.order_status = m.order_status),
+customers_numbered AS (SELECT *, row_number() OVER () AS _rn FROM shop_customers),
+clean_customers AS (
+  SELECT customer_id, customer_unique_id, customer_zip_code_prefix,
+         {_title('customer_city')} AS customer_city, upper(customer_state) AS customer_state
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY _rn) AS _k FROM customers_numbered)
+  WHERE _k = 1),
+clean_items AS (
+  SELECT order_id, order_item_id, product_id, seller_id, {_ts('shipping_limit_date')} AS shipping_limit_date,
+         price, freight_value
+  FROM (SELECT DISTINCT order_id, order_item_id, product_id, seller_id, shipping_limit_date,
+               {_nan_null('price')} AS price,
+               {_nan_null('freight_value')} AS freight_value
+        FROM order_lines)),
+clean_payments AS (
+  SELECT order_id, payment_sequential, {_title('payment_type')} AS payment_type, payment_installments,
+         payment_value
+  FROM (SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments,
+               {_nan_null('payment_value')} AS payment_value
+        FROM order_payments)),
+clean_reviews AS (
+  SELECT review_id, order_id, review_score,
+         coalesce(review_comment_title, 'No Title') AS review_comment_title,
+         coalesce(review_comment_message, 'No Message') AS review_comment_message,
+         review_creation_date, review_answer_timestamp
+  FROM (SELECT DISTINCT * FROM order_reviews))
+"""
+
+# The wide order table W over the complete rows of the five cleaned tables.
+WIDE_CTE = """
+wide AS (
+  SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at,
+         o.order_delivered_carrier_date, o.order_delivered_customer_date, o.order_estimated_delivery_date,
+         c.customer_unique_id, c.customer_zip_code_prefix, c.customer_city, c.customer_state,
+         i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_date, i.price, i.freight_value,
+         p.payment_sequential, p.payment_type, p.payment_installments, p.payment_value,
+         r.review_id, r.review_score, r.review_comment_title, r.review_comment_message,
+         r.review_creation_date, r.review_answer_timestamp
+  FROM (SELECT * FROM clean_orders WHERE COLUMNS(*) IS NOT NULL) o
+  LEFT JOIN (SELECT * FROM clean_customers WHERE COLUMNS(*) IS NOT NULL) c ON o.customer_id = c.customer_id
+  LEFT JOIN (SELECT * FROM clean_items WHERE COLUMNS(*) IS NOT NULL) i ON o.order_id = i.order_id
+  LEFT JOIN (SELECT * FROM clean_payments WHERE COLUMNS(*) IS NOT NULL) p ON o.order_id = p.order_id
+  LEFT JOIN (SELECT * FROM clean_reviews WHERE COLUMNS(*) IS NOT NULL) r ON o.order_id = r.order_id)
+"""
+
+PERSON_FEATURES_CTE = """
+clock AS (SELECT max(order_purchase_timestamp) AS t FROM wide),
+persons AS (
+  SELECT w.customer_unique_id,
+         max(w.order_purchase_timestamp) AS last_purchase,
+         CAST(max(w.order_purchase_timestamp) < (SELECT t FROM clock) - INTERVAL 180 DAY AS INTEGER) AS is_churned,
+         count(*) AS customer_lifetime_orders,
+         avg(w.payment_value) AS customer_avg_order_value,
+         CAST(floor((epoch_us((SELECT t FROM clock)) - epoch_us(max(w.order_purchase_timestamp)))
+                    / 86400000000) AS BIGINT) AS customer_days_since_last_order,
+         avg(w.payment_installments) AS customer_avg_installments,
+         avg(w.review_score) AS avg_review_score,
+         count(w.review_id) AS total_reviews
+  FROM wide w WHERE w.customer_unique_id IS NOT NULL GROUP BY w.customer_unique_id)
+"""
+
+WITH_PERSONS = "WITH " + CLEANED_TABLES_CTE + "," + WIDE_CTE + "," + PERSON_FEATURES_CTE
+
+CLEAN_ORDERS_SQL = "WITH " + CLEANED_TABLES_CTE + " SELECT * FROM clean_orders"
+CLEAN_CUSTOMERS_SQL = "WITH " + CLEANED_TABLES_CTE + " SELECT * FROM clean_customers"
+CLEAN_ORDER_ITEMS_SQL = "WITH " + CLEANED_TABLES_CTE + " SELECT * FROM clean_items"
+CLEAN_PAYMENTS_SQL = "WITH " + CLEANED_TABLES_CTE + " SELECT * FROM clean_payments"
+CLEAN_REVIEWS_SQL = "WITH " + CLEANED_TABLES_CTE + " SELECT * FROM clean_reviews"
+ORDER_WIDE_JOIN_SQL = "WITH " + CLEANED_TABLES_CTE + "," + WIDE_CTE + " SELECT * FROM wide"
+CUSTOMER_CHURN_FEATURES_SQL = WITH_PERSONS + " SELECT * FROM persons"
+LAST_ORDER_DATE_SQL = WITH_PERSONS + " SELECT customer_unique_id, last_purchase FROM persons"
+CHURN_LABEL_SQL = WITH_PERSONS + " SELECT customer_unique_id, is_churned FROM persons"
+LIFETIME_ORDERS_SQL = WITH_PERSONS + " SELECT customer_unique_id, customer_lifetime_orders FROM persons"
+AVG_ORDER_VALUE_SQL = WITH_PERSONS + " SELECT customer_unique_id, customer_avg_order_value FROM persons"
+DAYS_SINCE_LAST_ORDER_SQL = (
+    WITH_PERSONS + " SELECT customer_unique_id, customer_days_since_last_order FROM persons"
+)
+AVG_INSTALLMENTS_SQL = WITH_PERSONS + " SELECT customer_unique_id, customer_avg_installments FROM persons"
+REVIEW_FEATURES_SQL = WITH_PERSONS + " SELECT customer_unique_id, avg_review_score, total_reviews FROM persons"
+SPLIT_BY_LABEL_SQL = WITH_PERSONS + " SELECT * FROM persons WHERE is_churned = 1"
+HIGH_SPENDER_FLAG_SQL = (
+    "WITH " + CLEANED_TABLES_CTE + "," + WIDE_CTE + """,
+p90 AS (SELECT quantile_cont(payment_value, 0.9) AS p FROM wide)
+SELECT order_id, customer_unique_id, payment_value,
+       CASE WHEN payment_value > (SELECT p FROM p90) THEN 1 ELSE 0 END AS is_high_spender
+FROM wide"""
+)
+ATTACH_CUSTOMER_FEATURES_SQL = (
+    WITH_PERSONS + """,
+p90 AS (SELECT quantile_cont(payment_value, 0.9) AS p FROM wide)
+SELECT w.order_id, w.customer_unique_id, w.payment_value,
+       CASE WHEN w.payment_value > (SELECT p FROM p90) THEN 1 ELSE 0 END AS is_high_spender,
+       f.is_churned, f.customer_lifetime_orders, f.customer_avg_order_value,
+       f.customer_days_since_last_order, f.customer_avg_installments, f.avg_review_score, f.total_reviews
+FROM wide w LEFT JOIN persons f ON w.customer_unique_id = f.customer_unique_id"""
+)
+ACCURACY_SQL = WITH_PERSONS + """
+SELECT count(*) AS rows,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE CAST(customer_lifetime_orders = 1 AS INTEGER) = is_churned) / count(*)
+       END AS accuracy
+FROM persons"""
