@@ -310,18 +310,20 @@ def _filled(persons: DataFrame, stats: dict) -> DataFrame:
     }).withColumn("customer_lifetime_orders", F.col("customer_lifetime_orders").cast("double"))
 
 
+def standardised(c: Column, stats: dict, name: str) -> Column:
+    """``(c − mean) / std`` with the fitted statistics of feature ``name``; 0 when std is 0."""
+    m, s = stats[f"mean_{_SHORT[name]}"], stats[f"std_{_SHORT[name]}"]
+    if m is None:
+        return F.lit(None).cast("double")
+    if not s:
+        return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(F.lit(0.0))
+    return (c.cast("double") - F.lit(m)) / F.lit(s)
+
+
 def scale_persons(persons: DataFrame, stats: dict) -> DataFrame:
     """Persons inside the fences with filled and standardised features (fitted statistics applied)."""
     filled = _filled(_inside_fences(persons, stats), stats)
-    cols = {}
-    for c in FEATURES:
-        m, s = stats[f"mean_{_SHORT[c]}"], stats[f"std_{_SHORT[c]}"]
-        if m is None:
-            cols[c] = F.lit(None).cast("double")
-        elif not s:
-            cols[c] = F.lit(0.0)
-        else:
-            cols[c] = (F.col(c) - F.lit(m)) / F.lit(s)
+    cols = {c: standardised(F.col(c), stats, c) for c in FEATURES}
     return filled.withColumns(cols).select(PERSON, *FEATURES, "is_churned")
 
 

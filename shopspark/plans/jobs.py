@@ -15,7 +15,7 @@ from shopspark.functions.nulls import fill_constant, fill_from_column, nan_to_nu
 from shopspark.functions.text import title_case, upper_case
 from shopspark.functions.times import parse_timestamp
 from shopspark.operators import dedup, impute, outliers, quality, scale
-from shopspark.plans import cleaning, features, metrics
+from shopspark.plans import cleaning, features, metrics, model, workspace
 from shopspark.plans.workspace import cleaned_folder
 from shopspark.session import new_dir
 from shopspark.sources.folders import folder_summary, parquet_folder_scan, read_table
@@ -383,3 +383,87 @@ def accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def classification_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.classification_report(_rule_predictions(spark, folder), "is_churned", "prediction")
+
+
+# ---------------------------------------------------------------- model
+
+def _split(spark, folder):
+    return model.split_train_test(training_rows(spark, folder))
+
+
+def train_test_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _split(spark, folder).drop(features.ROW_KEY)
+
+
+def class_weight_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model.class_weight(_split(spark, folder).filter(~F.col("is_test")))
+
+
+def _train(spark, folder):
+    """Train on the folder's data, save the model with its statistics, and return it."""
+    inputs, stats = _fitted(spark, folder)
+    rows = features.balance_classes(features.scaled_rows(inputs, stats))
+    fitted, split, report = model.train_churn_model(rows, stats)
+    target = workspace.model_folder(spark, folder)
+    model.save_model(fitted, target)
+    spark.createDataFrame(
+        [(r, float(v)) for r, v in enumerate(fitted.losses, start=1)], "round int, loss double"
+    ).write.mode("overwrite").parquet(f"{target}/losses")
+    workspace.mark_saved_model(spark, target)
+    return fitted, split, report
+
+
+def _trained(spark, folder):
+    """The saved model of this input (trained now if there is none) and its held-out loss curve."""
+    target = workspace.model_folder(spark, folder)
+    if not workspace.has_saved_model(spark, target):
+        _train(spark, folder)
+    fitted = model.load_model(spark, target)
+    curve = spark.read.parquet(f"{target}/losses").orderBy("round").collect()
+    fitted.losses = [r["loss"] for r in curve]
+    fitted.last_round = len(fitted.losses)
+    return fitted
+
+
+def train_churn_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, save and report test metrics (always trains afresh)."""
+    return _train(spark, folder)[2]
+
+
+def gbt_train_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosted trees of the saved model: one row per round with its weight and size."""
+    return model.tree_table(spark, _trained(spark, folder))
+
+
+def early_stopping_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model.loss_curve(spark, _trained(spark, folder))
+
+
+def _test_rows(spark, folder):
+    return _split(spark, folder).filter(F.col("is_test"))
+
+
+def predict_job(spark: SparkSession, folder: str) -> DataFrame:
+    fitted = _trained(spark, folder)
+    return model.predict(fitted, _test_rows(spark, folder)).select("is_churned", "probability", "prediction")
+
+
+def model_persist_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score held-out rows with the model in memory and with a copy saved and loaded in a new session."""
+    fitted = _trained(spark, folder)
+    path = new_dir(spark, "model-copy")
+    model.save_model(fitted, path)
+    loaded = model.load_model(spark.newSession(), path)
+    test = _test_rows(spark, folder)
+    before = fitted.probabilities(test, "probability_before").select(features.ROW_KEY, "probability_before")
+    after = loaded.probabilities(test, "probability_after").select(features.ROW_KEY, "probability_after")
+    return before.join(after, features.ROW_KEY).orderBy(features.ROW_KEY).select(
+        "probability_before", "probability_after"
+    )
+
+
+def score_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every person with the saved model and its stored statistics; scores are written as a table."""
+    fitted = _trained(spark, folder)
+    scores = model.score_persons(fitted, customer_churn_features_job(spark, folder))
+    return write_and_read(spark, scores, new_dir(spark, "scores"), "customer_churn_scores")

@@ -57,3 +57,16 @@ def cleaned_folder(spark: SparkSession, raw_folder: str) -> str:
             "overwrite"
         ).json(marker)
     return folder
+
+
+def model_folder(spark: SparkSession, raw_folder: str) -> str:
+    """Where the churn model trained on ``raw_folder`` is saved."""
+    return f"{shared_dir(spark)}/models/{raw_fingerprint(spark, raw_folder)}"
+
+
+def has_saved_model(spark: SparkSession, folder: str) -> bool:
+    return _exists(spark, f"{folder}/{_MARKER}")
+
+
+def mark_saved_model(spark: SparkSession, folder: str) -> None:
+    spark.createDataFrame([(folder,)], "model string").write.mode("overwrite").json(f"{folder}/{_MARKER}")

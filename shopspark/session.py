@@ -41,10 +41,14 @@ def new_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Cut the lineage of ``df`` by checkpointing it into the shared folder.
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder.
 
     Used where one intermediate feeds several later steps, so that it is
-    computed once and survives the loss of the executors that built it.
+    computed once and survives the loss of the executors that built it. A
+    written table is computed in one pass and read back column by column,
+    unlike an RDD checkpoint, which recomputes its input to save it.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
