@@ -18,7 +18,7 @@ from shopspark.operators import dedup, impute, outliers, quality, scale
 from shopspark.plans import cleaning, features, metrics, model, workspace
 from shopspark.plans.workspace import cleaned_folder
 from shopspark.session import new_dir
-from shopspark.sources.folders import folder_summary, parquet_folder_scan, read_table
+from shopspark.sources.folders import folder_summary, parquet_folder_scan, read_table, table_path
 from shopspark.sources.schemas import RAW_TABLES
 from shopspark.sources.sinks import parquet_sink as write_and_read
 
@@ -467,3 +467,46 @@ def score_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     fitted = _trained(spark, folder)
     scores = model.score_persons(fitted, customer_churn_features_job(spark, folder))
     return write_and_read(spark, scores, new_dir(spark, "scores"), "customer_churn_scores")
+
+
+# ---------------------------------------------------------------- streams over the raw tables
+
+def _stream_paths(spark, purpose):
+    base = new_dir(spark, purpose)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def clean_orders_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    from shopspark.streaming import cleaning as stream
+
+    out, ck = _stream_paths(spark, "orders-stream")
+    return stream.clean_orders_stream(spark, table_path(folder, "shop_orders"), out, ck)
+
+
+def clean_order_items_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    from shopspark.streaming import cleaning as stream
+
+    out, ck = _stream_paths(spark, "items-stream")
+    return stream.clean_order_items_stream(spark, table_path(folder, "order_lines"), out, ck)
+
+
+def clean_payments_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    from shopspark.streaming import cleaning as stream
+
+    out, ck = _stream_paths(spark, "payments-stream")
+    return stream.clean_payments_stream(spark, table_path(folder, "order_payments"), out, ck)
+
+
+def clean_reviews_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    from shopspark.streaming import cleaning as stream
+
+    out, ck = _stream_paths(spark, "reviews-stream")
+    return stream.clean_reviews_stream(spark, table_path(folder, "order_reviews"), out, ck)
+
+
+def customer_last_order_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    from shopspark.streaming import cleaning as stream
+
+    out, ck = _stream_paths(spark, "person-orders-stream")
+    customers = clean_customers_job(spark, folder)
+    return stream.customer_last_order_stream(spark, table_path(folder, "shop_orders"), customers, out, ck)

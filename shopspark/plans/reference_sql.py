@@ -157,3 +157,10 @@ SELECT count(*) AS rows,
             ELSE count(*) FILTER (WHERE CAST(customer_lifetime_orders = 1 AS INTEGER) = is_churned) / count(*)
        END AS accuracy
 FROM persons"""
+
+CUSTOMER_LAST_ORDER_STREAM_SQL = "WITH " + CLEANED_TABLES_CTE + f"""
+SELECT c.customer_unique_id,
+       max({_ts('o.order_purchase_timestamp')}) AS last_purchase,
+       count(DISTINCT o.order_id) AS orders
+FROM shop_orders o JOIN clean_customers c ON o.customer_id = c.customer_id
+GROUP BY c.customer_unique_id"""
