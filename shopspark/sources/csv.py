@@ -37,6 +37,8 @@ def read_csv_table(
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
