@@ -164,3 +164,157 @@ SELECT c.customer_unique_id,
        count(DISTINCT o.order_id) AS orders
 FROM shop_orders o JOIN clean_customers c ON o.customer_id = c.customer_id
 GROUP BY c.customer_unique_id"""
+
+_ORDER_TIMES = (
+    "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+    "order_delivered_customer_date", "order_estimated_delivery_date",
+)
+_MEASURES = (
+    "product_name_lenght", "product_description_lenght", "product_photos_qty", "product_weight_g",
+    "product_length_cm", "product_height_cm", "product_width_cm",
+)
+
+DEDUP_BY_KEY_SQL = """
+SELECT * EXCLUDE (_rn, _k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _rn) AS _k
+  FROM (SELECT *, row_number() OVER () AS _rn FROM shop_orders))
+WHERE _k = 1"""
+
+DEDUP_ROWS_SQL = f"""
+SELECT DISTINCT geolocation_zip_code_prefix, {_nan_null('geolocation_lat')} AS geolocation_lat,
+       {_nan_null('geolocation_lng')} AS geolocation_lng, geolocation_city, geolocation_state
+FROM geolocation"""
+
+DROP_NULL_ROWS_SQL = "SELECT * FROM shop_orders WHERE COLUMNS(*) IS NOT NULL"
+
+NORMALIZE_NULLS_SQL = "SELECT product_id, product_category_name, " + ", ".join(
+    f"{_nan_null(c)} AS {c}" for c in _MEASURES
+) + " FROM products"
+
+TRANSLATE_LOOKUP_SQL = f"""
+SELECT p.*, c.product_category_name_english
+FROM ({NORMALIZE_NULLS_SQL}) p
+LEFT JOIN category_names c ON p.product_category_name = c.product_category_name"""
+
+DROP_COLUMNS_SQL = f"SELECT product_id, product_category_name_english FROM ({TRANSLATE_LOOKUP_SQL})"
+
+UNTRANSLATED_CATEGORIES_SQL = """
+SELECT DISTINCT p.product_category_name FROM products p
+WHERE p.product_category_name IS NULL
+   OR p.product_category_name NOT IN (SELECT product_category_name FROM category_names)"""
+
+TITLE_CASE_SQL = f"""
+SELECT customer_city, {_title('customer_city')} AS city_title
+FROM (SELECT DISTINCT customer_city FROM shop_customers WHERE customer_city IS NOT NULL)"""
+
+UPPER_CASE_SQL = """
+SELECT state, upper(state) AS state_upper FROM (
+  SELECT customer_state AS state FROM shop_customers UNION SELECT seller_state FROM sellers)
+WHERE state IS NOT NULL"""
+
+PARSE_TIMESTAMPS_SQL = "SELECT order_id, " + ", ".join(
+    f"{_ts(c)} AS {c}" for c in _ORDER_TIMES
+) + " FROM shop_orders"
+
+FILL_CONSTANT_SQL = """
+SELECT review_id, order_id, coalesce(review_comment_title, 'No Title') AS review_comment_title,
+       coalesce(review_comment_message, 'No Message') AS review_comment_message
+FROM order_reviews"""
+
+FILL_FROM_COLUMN_SQL = f"""
+SELECT order_id, {_ts('order_purchase_timestamp')} AS order_purchase_timestamp,
+       coalesce({_ts('order_approved_at')}, {_ts('order_purchase_timestamp')}) AS order_approved_at
+FROM shop_orders"""
+
+STATUS_DELIVERY_MEDIANS_SQL = "WITH " + CLEANED_TABLES_CTE + f"""
+SELECT order_status, count(*) AS orders,
+       count(*) FILTER (WHERE order_delivered_carrier_date IS NULL) AS carrier_missing,
+       count(*) FILTER (WHERE order_delivered_customer_date IS NULL) AS customer_missing,
+       {_median_ts('order_delivered_carrier_date')} AS median_carrier_date,
+       {_median_ts('order_delivered_customer_date')} AS median_customer_date
+FROM orders_parsed WHERE order_status IS NOT NULL GROUP BY order_status"""
+
+GROUP_MEDIAN_FILL_SQL = "WITH " + CLEANED_TABLES_CTE + """
+SELECT order_id, order_status, order_delivered_carrier_date, order_delivered_customer_date FROM clean_orders"""
+
+_PAY = f"""(SELECT order_id, payment_sequential, payment_type, payment_installments,
+                   {_nan_null('payment_value')} AS payment_value FROM order_payments)"""
+
+MEDIAN_IMPUTE_SQL = f"""
+SELECT order_id, payment_sequential,
+       coalesce(CAST(payment_installments AS DOUBLE), (SELECT median(payment_installments) FROM {_PAY})) AS payment_installments,
+       coalesce(payment_value, (SELECT quantile_cont(payment_value, 0.5) FROM {_PAY})) AS payment_value
+FROM {_PAY}"""
+
+STANDARD_SCALE_SQL = f"""
+WITH l AS (SELECT order_id, order_item_id, {_nan_null('price')} AS price,
+                  {_nan_null('freight_value')} AS freight_value FROM order_lines),
+m AS (SELECT avg(price) AS mp, stddev_pop(price) AS sp, avg(freight_value) AS mf,
+             stddev_pop(freight_value) AS sf FROM l)
+SELECT order_id, order_item_id,
+       CASE WHEN price IS NULL THEN NULL WHEN sp = 0 THEN 0.0 ELSE (price - mp) / sp END AS price_scaled,
+       CASE WHEN freight_value IS NULL THEN NULL WHEN sf = 0 THEN 0.0 ELSE (freight_value - mf) / sf END AS freight_scaled
+FROM l, m"""
+
+IQR_FILTER_SQL = f"""
+WITH q AS (SELECT quantile_cont(payment_value, 0.25) AS q1, quantile_cont(payment_value, 0.75) AS q3 FROM {_PAY})
+SELECT p.order_id, p.payment_sequential, p.payment_type, p.payment_installments, p.payment_value
+FROM {_PAY} p, q
+WHERE p.payment_value BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)"""
+
+IQR_OUTLIER_REPORT_SQL = f"""
+WITH v AS (
+  SELECT 'payment_sequential' AS column_name, CAST(payment_sequential AS DOUBLE) AS value FROM {_PAY}
+  UNION ALL SELECT 'payment_installments', CAST(payment_installments AS DOUBLE) FROM {_PAY}
+  UNION ALL SELECT 'payment_value', payment_value FROM {_PAY}),
+q AS (SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+      FROM v WHERE value IS NOT NULL GROUP BY column_name)
+SELECT v.column_name, v.value, count(*) AS rows
+FROM v JOIN q ON v.column_name = q.column_name
+WHERE v.value < q.q1 - 1.5 * (q.q3 - q.q1) OR v.value > q.q3 + 1.5 * (q.q3 - q.q1)
+GROUP BY v.column_name, v.value"""
+
+
+def _dup(table: str, key: str | None, cols: str = "*") -> str:
+    group = key if key else "ALL"
+    label = key if key else "all columns"
+    return f"""
+SELECT '{table}' AS table_name, '{label}' AS dedup_key,
+       coalesce(sum(n) FILTER (WHERE n > 1), 0) AS duplicated_rows,
+       coalesce(sum(n - 1), 0) AS removed_rows, count(*) AS remaining_rows
+FROM (SELECT {"" if key else "*, "}count(*) AS n FROM (SELECT {cols} FROM {table}) GROUP BY {group})"""
+
+
+DUPLICATE_REPORT_SQL = " UNION ALL ".join([
+    _dup("shop_orders", "order_id"),
+    _dup("shop_customers", "customer_id"),
+    _dup("order_lines", None, f"order_id, order_item_id, product_id, seller_id, shipping_limit_date, "
+         f"{_nan_null('price')} AS price, {_nan_null('freight_value')} AS freight_value"),
+    _dup("order_payments", None, f"order_id, payment_sequential, payment_type, payment_installments, "
+         f"{_nan_null('payment_value')} AS payment_value"),
+    _dup("order_reviews", None),
+    _dup("products", "product_id"),
+    _dup("sellers", "seller_id"),
+    _dup("geolocation", None, f"geolocation_zip_code_prefix, {_nan_null('geolocation_lat')} AS a, "
+         f"{_nan_null('geolocation_lng')} AS b, geolocation_city, geolocation_state"),
+])
+
+CLEAN_SELLERS_SQL = f"""
+SELECT seller_id, seller_zip_code_prefix, {_title('seller_city')} AS seller_city, upper(seller_state) AS seller_state
+FROM (SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY _rn) AS _k
+      FROM (SELECT *, row_number() OVER () AS _rn FROM sellers))
+WHERE _k = 1"""
+
+CLEAN_GEOLOCATION_SQL = f"""
+SELECT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng,
+       {_title('geolocation_city')} AS geolocation_city, upper(geolocation_state) AS geolocation_state
+FROM ({DEDUP_ROWS_SQL})"""
+
+CLEAN_PRODUCTS_SQL = f"""
+SELECT product_id, {_title('name')} AS product_category_name_english
+FROM (SELECT product_id, coalesce(product_category_name_english, product_category_name, 'Unknown') AS name,
+             row_number() OVER (PARTITION BY product_id ORDER BY _rn) AS _k
+      FROM (SELECT *, row_number() OVER () AS _rn FROM ({TRANSLATE_LOOKUP_SQL})))
+WHERE _k = 1"""
+
+PARQUET_SINK_SQL = CLEAN_ORDERS_SQL
