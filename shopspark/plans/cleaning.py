@@ -10,6 +10,7 @@ cleaners need on their input; :func:`read_raw_tables` attaches it.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,6 +212,12 @@ def cleaning_reports(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -
     }
 
 
+# Independent table writes submitted to Spark at the same time; each is still
+# split into tasks across the cluster, this only keeps small tables from
+# leaving executors idle while a large one finishes.
+CONCURRENT_WRITES = 4
+
+
 def clean_all_tables(
     spark: SparkSession, raw_folder: str, out_folder: str, *, reports: bool = True
 ) -> DataFrame:
@@ -218,18 +225,24 @@ def clean_all_tables(
 
     Each table is written with overwrite, so a rerun (also after a failure part
     way) leaves exactly one copy. With ``reports`` the missing-value, duplicate
-    and untranslated-category reports are written beside them. Returns one row
-    per cleaned table with the rows written.
+    and untranslated-category reports are written beside them, computed from
+    the written tables. Returns one row per cleaned table with the rows written.
     """
     raw = read_raw_tables(spark, raw_folder)
     cleaned = clean_tables(raw)
-    counts = []
-    for short, df in cleaned.items():
+
+    def write(short: str) -> tuple[str, int]:
         name = CLEANED_NAMES[short]
-        path = write_table(df, out_folder, name)
-        counts.append((name, spark.read.parquet(path).count()))
-        log.info("wrote %s (%d rows)", name, counts[-1][1])
+        path = write_table(cleaned[short], out_folder, name)
+        rows = spark.read.parquet(path).count()
+        log.info("wrote %s (%d rows)", name, rows)
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        counts = list(pool.map(write, cleaned))
     if reports:
-        for name, df in cleaning_reports(raw, cleaned).items():
-            write_table(df, out_folder, name)
+        written = {short: spark.read.parquet(f"{out_folder}/{CLEANED_NAMES[short]}.parquet") for short in cleaned}
+        report_tables = cleaning_reports(raw, written)
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            list(pool.map(lambda kv: write_table(kv[1], out_folder, kv[0]), report_tables.items()))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
