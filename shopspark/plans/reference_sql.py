@@ -318,3 +318,76 @@ FROM (SELECT product_id, coalesce(product_category_name_english, product_categor
 WHERE _k = 1"""
 
 PARQUET_SINK_SQL = CLEAN_ORDERS_SQL
+
+# Statistics of the churn training set over W rows (see feature_statistics).
+_FIT_CTE = """,
+attached AS (
+  SELECT w.order_id, w.customer_unique_id, w.payment_value, f.is_churned,
+         CAST(f.customer_lifetime_orders AS DOUBLE) AS customer_lifetime_orders,
+         f.customer_avg_order_value, f.customer_avg_installments, f.avg_review_score
+  FROM wide w LEFT JOIN persons f ON w.customer_unique_id = f.customer_unique_id),
+quart AS (
+  SELECT quantile_cont(customer_avg_order_value, 0.25) AS q1,
+         quantile_cont(customer_avg_order_value, 0.75) AS q3 FROM attached),
+fences AS (SELECT q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM quart),
+inside AS (
+  SELECT a.* FROM attached a, fences f
+  WHERE a.customer_avg_order_value BETWEEN f.lower_fence AND f.upper_fence),
+medians AS (
+  SELECT quantile_cont(customer_avg_order_value, 0.5) AS median_value,
+         quantile_cont(customer_avg_installments, 0.5) AS median_installments,
+         quantile_cont(avg_review_score, 0.5) AS median_review_score FROM inside),
+filled AS (
+  SELECT i.customer_unique_id, i.order_id, i.is_churned, i.customer_lifetime_orders,
+         coalesce(i.customer_avg_order_value, m.median_value) AS customer_avg_order_value,
+         coalesce(i.customer_avg_installments, m.median_installments) AS customer_avg_installments,
+         coalesce(i.avg_review_score, m.median_review_score) AS avg_review_score
+  FROM inside i, medians m),
+moments AS (
+  SELECT avg(customer_lifetime_orders) AS mean_orders, stddev_pop(customer_lifetime_orders) AS std_orders,
+         avg(customer_avg_order_value) AS mean_value, stddev_pop(customer_avg_order_value) AS std_value,
+         avg(customer_avg_installments) AS mean_installments,
+         stddev_pop(customer_avg_installments) AS std_installments,
+         avg(avg_review_score) AS mean_score, stddev_pop(avg_review_score) AS std_score FROM filled),
+scaled AS (
+  SELECT f.customer_unique_id, f.order_id,
+         CASE WHEN m.std_orders = 0 THEN 0.0 ELSE (f.customer_lifetime_orders - m.mean_orders) / m.std_orders END AS customer_lifetime_orders,
+         CASE WHEN m.std_value = 0 THEN 0.0 ELSE (f.customer_avg_order_value - m.mean_value) / m.std_value END AS customer_avg_order_value,
+         CASE WHEN m.std_installments = 0 THEN 0.0 ELSE (f.customer_avg_installments - m.mean_installments) / m.std_installments END AS customer_avg_installments,
+         CASE WHEN m.std_score = 0 THEN 0.0 ELSE (f.avg_review_score - m.mean_score) / m.std_score END AS avg_review_score,
+         f.is_churned
+  FROM filled f, moments m)
+"""
+
+FEATURE_STATISTICS_SQL = WITH_PERSONS + _FIT_CTE + """
+SELECT (SELECT t FROM clock) AS max_purchase, (SELECT t FROM clock) - INTERVAL 180 DAY AS churn_threshold,
+       (SELECT quantile_cont(payment_value, 0.9) FROM wide) AS high_spend_threshold,
+       f.q1, f.q3, f.lower_fence, f.upper_fence, m.median_value, m.median_installments, m.median_review_score,
+       s.mean_orders, s.std_orders, s.mean_value, s.std_value, s.mean_installments, s.std_installments,
+       s.mean_score, s.std_score
+FROM fences f, medians m, moments s"""
+
+SCALED_FEATURE_MATRIX_SQL = WITH_PERSONS + _FIT_CTE + " SELECT * FROM scaled"
+SELECT_FEATURES_SQL = WITH_PERSONS + _FIT_CTE + """
+SELECT customer_lifetime_orders, customer_avg_order_value, customer_avg_installments, avg_review_score, is_churned
+FROM scaled"""
+UNION_ALL_SQL = SELECT_FEATURES_SQL
+
+CLASSIFICATION_REPORT_SQL = WITH_PERSONS + """,
+pairs AS (SELECT CAST(is_churned AS VARCHAR) AS y, CAST(CAST(customer_lifetime_orders = 1 AS INTEGER) AS VARCHAR) AS p
+          FROM persons),
+labels AS (SELECT y AS label FROM pairs UNION SELECT p FROM pairs),
+per_class AS (
+  SELECT l.label,
+         coalesce(count(*) FILTER (WHERE q.y = l.label AND q.p = l.label) / nullif(count(*) FILTER (WHERE q.p = l.label), 0), 0) AS precision,
+         coalesce(count(*) FILTER (WHERE q.y = l.label AND q.p = l.label) / nullif(count(*) FILTER (WHERE q.y = l.label), 0), 0) AS recall,
+         count(*) FILTER (WHERE q.y = l.label) AS support
+  FROM labels l, pairs q GROUP BY l.label),
+with_f1 AS (
+  SELECT label, precision, recall,
+         coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, support FROM per_class)
+SELECT * FROM with_f1
+UNION ALL SELECT 'accuracy', NULL, NULL, count(*) FILTER (WHERE y = p) / count(*), count(*) FROM pairs
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM with_f1
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support) FROM with_f1"""

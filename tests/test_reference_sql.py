@@ -15,7 +15,7 @@ CHECKED = [
     "customer_churn_features", "high_spender_flag", "attach_customer_features", "accuracy",
     "duplicate_report", "iqr_outlier_report", "iqr_filter", "median_impute", "standard_scale",
     "status_delivery_medians", "group_median_fill", "title_case", "upper_case", "dedup_by_key",
-    "untranslated_categories", "fill_from_column",
+    "untranslated_categories", "fill_from_column", "feature_statistics", "classification_report",
 ]
 
 
