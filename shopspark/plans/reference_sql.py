@@ -391,3 +391,70 @@ UNION ALL SELECT 'accuracy', NULL, NULL, count(*) FILTER (WHERE y = p) / count(*
 UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM with_f1
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
                  sum(f1 * support) / sum(support), sum(support) FROM with_f1"""
+
+
+def _declared(table: str) -> list[tuple[str, str]]:
+    from shopspark.sources.schemas import RAW_SCHEMAS_DDL
+
+    return [tuple(part.strip().split(" ", 1)) for part in RAW_SCHEMAS_DDL[table].split(",")]
+
+
+def _raw_tables() -> list[str]:
+    from shopspark.sources.schemas import RAW_TABLES
+
+    return list(RAW_TABLES)
+
+
+def _missing(col: str, typ: str) -> str:
+    if typ == "double":
+        return f"({col} IS NULL OR lower(CAST({col} AS VARCHAR)) IN ('nan', '-nan'))"
+    return f"{col} IS NULL"
+
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {i + 1} AS position, '{typ}' AS data_type, "
+    f"(SELECT count(*) FROM {t}) AS row_count, {len(_declared(t))} AS column_count"
+    for t in _raw_tables()
+    for i, (c, typ) in enumerate(_declared(t))
+)
+
+_DEDUP_COLUMNS = {
+    "shop_orders": "order_id", "shop_customers": "customer_id", "sellers": "seller_id", "products": "product_id",
+}
+
+
+def _dup_all_columns(t: str) -> str:
+    cols = ", ".join(
+        _nan_null(c) + f" AS {c}" if typ == "double" else c for c, typ in _declared(t)
+    )
+    return _dup(t, _DEDUP_COLUMNS.get(t), cols if t not in _DEDUP_COLUMNS else "*")
+
+
+DATA_QUALITY_REPORT_SQL = "WITH dups AS (" + " UNION ALL ".join(_dup_all_columns(t) for t in _raw_tables()) + "), cols AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{typ}' AS data_type, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {_missing(c, typ)}) AS missing_count FROM {t}"
+    for t in _raw_tables()
+    for c, typ in _declared(t)
+) + """)
+SELECT c.table_name, c.column_name, c.data_type, c.row_count, c.missing_count,
+       CASE WHEN c.row_count = 0 THEN NULL ELSE printf('%.2f%%', c.missing_count / c.row_count * 100) END AS missing_percentage,
+       d.duplicated_rows, d.removed_rows
+FROM cols c JOIN dups d ON c.table_name = d.table_name"""
+
+
+def _numeric_profile(t: str, c: str, typ: str) -> str:
+    v = _nan_null(c) if typ == "double" else f"CAST({c} AS DOUBLE)"
+    return f"""
+SELECT '{t}' AS table_name, '{c}' AS column_name, n AS non_null_rows, q1, q3, lo AS lower_fence, hi AS upper_fence,
+       (SELECT count(*) FROM (SELECT {v} AS v FROM {t}) WHERE v < lo OR v > hi) AS outlier_rows
+FROM (SELECT n, q1, q3, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi
+      FROM (SELECT count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+            FROM (SELECT {v} AS v FROM {t})))"""
+
+
+OUTLIER_REPORT_ALL_TABLES_SQL = " UNION ALL ".join(
+    _numeric_profile(t, c, typ)
+    for t in _raw_tables()
+    for c, typ in _declared(t)
+    if typ in ("int", "bigint", "double")
+)
