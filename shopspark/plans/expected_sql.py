@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected results of several jobs, stated as SQL (DuckDB dialect).
 
 Each constant is one self-contained query over the raw tables, registered as
 views under their own names. Tests run them in DuckDB and compare the Spark

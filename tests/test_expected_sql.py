@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run in DuckDB over the same Parquet tables."""
+"""Jobs compared with their expected-result SQL run in DuckDB over the same Parquet tables."""
 
 import math
 import os
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from shopspark.plans import jobs
-from shopspark.plans import reference_sql as R
+from shopspark.plans import expected_sql as R
 
 CHECKED = [
     "clean_orders", "clean_customers", "clean_order_items", "clean_payments", "clean_reviews",
@@ -38,7 +38,7 @@ def _duck(folder):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-def test_jobs_match_reference_sql(spark, data_dir, folder_name):
+def test_jobs_match_expected_sql(spark, data_dir, folder_name):
     folder = os.path.join(data_dir, folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"no {folder_name} tables")
