@@ -73,11 +73,34 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _shape(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column with the table's row count; only the row count is computed."""
+    cols = df.columns
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(i + 1).alias("position"),
+                F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+            )
+            for i, c in enumerate(cols)
+        ]
+    )
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        F.lit(table_name).alias("table_name"), "row_count", F.inline(entries)
+    ).select(
+        "table_name",
+        "column_name",
+        F.col("position").cast("int"),
+        "data_type",
+        "row_count",
+        F.lit(len(cols)).cast("int").alias("column_count"),
+    )
+
+
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each table: position, type name, row count and column count."""
-    return _union([column_report(df, name) for name, df in tables.items()]).select(
-        "table_name", "column_name", "position", "data_type", "row_count", "column_count"
-    )
+    return _union([_shape(df, name) for name, df in tables.items()])
 
 
 def data_quality_report(
