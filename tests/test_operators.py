@@ -120,3 +120,21 @@ def test_skew_safe_join_matches_plain_join(spark):
     got = sorted((tuple(r) for r in skew_safe_left_join(big, small, "k", max_hot=10).collect()), key=str)
     want = sorted((tuple(r) for r in big.join(small, "k", "left").select("k", "i", "v").collect()), key=str)
     assert got == want
+
+
+def test_approximate_quantiles_stay_within_rank_bound(spark):
+    import random
+
+    from shopspark.operators.quantiles import quantile
+
+    rng = random.Random(3)
+    values = [float(rng.randint(0, 5000)) for _ in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    ordered = sorted(values)
+    n = len(ordered)
+    for q in (0.25, 0.5, 0.75, 0.9):
+        est = df.agg(quantile("v", q, approx=True)).first()[0]
+        lo = max(0, int(q * (n - 1) - 0.001 * n))
+        hi = min(n - 1, int(q * (n - 1) + 0.001 * n) + 1)
+        assert ordered[lo] <= est <= ordered[hi]
+        assert est in set(values)
