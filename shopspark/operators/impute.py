@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from shopspark.functions.nulls import nan_to_null
 from shopspark.functions.times import add_micros, to_micros
-from shopspark.operators.quantiles import quantile
+from shopspark.operators.quantiles import exact_quantile_values, quantile
 from shopspark.operators.stats import join_small, one_row
 
 
 def column_medians(df: DataFrame, cols: Sequence[str], *, approx: bool = False) -> dict[str, float | None]:
     data = nan_to_null(df.select(*cols))
-    row = one_row(data.agg(*[quantile(c, 0.5, approx=approx).alias(c) for c in cols]))
+    if not approx:
+        return {c: v[0] for c, v in exact_quantile_values(data, cols, [0.5]).items()}
+    row = one_row(data.agg(*[quantile(c, 0.5, approx=True).alias(c) for c in cols]))
     return {c: row[c] for c in cols}
 
 

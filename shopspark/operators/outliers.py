@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from shopspark.functions.nulls import nan_to_null
-from shopspark.operators.quantiles import quantiles
+from shopspark.operators.quantiles import exact_quantile_values, quantiles
 from shopspark.operators.stats import one_row
 
 IQR_FACTOR = 1.5
@@ -48,14 +48,14 @@ def iqr_stats(
 ) -> dict[str, dict]:
     """Quartiles, fences and non-null counts of several columns in one pass."""
     data = nan_to_null(df.select(*cols, *([weight] if weight else [])))
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(quantiles(c, [0.25, 0.75], approx=approx, weight=weight).alias(f"q{i}"))
-        aggs.append(F.count(F.col(c)).alias(f"n{i}"))
+    aggs = [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]
+    if approx:
+        aggs += [quantiles(c, [0.25, 0.75], approx=True).alias(f"q{i}") for i, c in enumerate(cols)]
     row = one_row(data.agg(*aggs))
+    exact = {} if approx else exact_quantile_values(data, cols, [0.25, 0.75], weight=weight)
     out = {}
     for i, c in enumerate(cols):
-        qs = row[f"q{i}"]
+        qs = row[f"q{i}"] if approx else exact[c]
         q1, q3 = (qs[0], qs[1]) if qs else (None, None)
         lo, hi = fences(q1, q3, k)
         out[c] = {"n": row[f"n{i}"], "q1": q1, "q3": q3, "lower": lo, "upper": hi}

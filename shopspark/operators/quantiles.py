@@ -10,11 +10,14 @@ one of the input values.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopspark.operators.stats import one_row
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -42,3 +45,99 @@ def quantiles(
 
 def quantile(c: Column | str, q: float, **kw) -> Column:
     return quantiles(c, [q], **kw)[0]
+
+
+# Columns with at most this many distinct values use Spark's percentile
+# (one counter per distinct value); above it, exact selection by range buckets.
+MAX_COUNTED_DISTINCT = 1_000_000
+REFINE_BUCKETS = 65_536
+COLLECT_ROWS = 100_000
+
+
+def _clean(df: DataFrame, col: str, weight: str | None) -> DataFrame:
+    v = F.col(col).cast("double")
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    return df.select(v.alias("v"), w.alias("w")).filter(F.col("v").isNotNull() & ~F.isnan("v") & (F.col("w") > 0))
+
+
+def _select_rank(data: DataFrame, rank: int, lo: float, hi: float) -> float:
+    """Value at 0-based ``rank`` (weights expand rows) among values in [lo, hi].
+
+    Each pass splits the current range into equal-width buckets, sums the
+    weights per bucket (a partial aggregate over at most 65,537 groups), keeps
+    the bucket holding the rank and narrows the range to that bucket's values.
+    A bucket holding a single value answers at once; a bucket with few rows is
+    finished exactly on the driver.
+    """
+    below = 0
+    while True:
+        if lo == hi:
+            return lo
+        part = data.filter(F.col("v").between(F.lit(lo), F.lit(hi)))
+        bucket = F.width_bucket(F.col("v"), F.lit(lo), F.lit(hi), F.lit(REFINE_BUCKETS))
+        stats = (
+            part.groupBy(bucket.alias("b"))
+            .agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .orderBy("b")
+            .collect()
+        )
+        for s in stats:
+            if below + s["w"] > rank:
+                break
+            below += s["w"]
+        else:
+            raise ValueError("rank outside the data")
+        lo, hi = s["lo"], s["hi"]
+        if lo != hi and s["n"] <= COLLECT_ROWS:
+            values = (
+                part.filter(F.col("v").between(F.lit(lo), F.lit(hi)))
+                .groupBy("v").agg(F.sum("w").alias("w")).orderBy("v").collect()
+            )
+            for r in values:
+                if below + r["w"] > rank:
+                    return r["v"]
+                below += r["w"]
+            raise ValueError("rank outside the data")
+
+
+def exact_quantile_values(
+    df: DataFrame, cols: Sequence[str], qs: Sequence[float], weight: str | None = None
+) -> dict[str, list[float | None]]:
+    """Exact quantiles (linear interpolation at q·(N−1), N the total weight) of several columns.
+
+    Columns with few distinct values go through one ``percentile`` aggregate;
+    others are solved by :func:`_select_rank`, whose memory does not grow with
+    the data. NaN and nulls are ignored.
+    """
+    counts = one_row(
+        df.agg(*[F.approx_count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)])
+    )
+    out: dict[str, list[float | None]] = {}
+    small = [c for i, c in enumerate(cols) if counts[f"d{i}"] <= MAX_COUNTED_DISTINCT]
+    if small:
+        row = one_row(
+            df.agg(*[
+                quantiles(F.when(~F.isnan(F.col(c).cast("double")), F.col(c)), qs, weight=weight).alias(f"q{i}")
+                for i, c in enumerate(small)
+            ])
+        )
+        for i, c in enumerate(small):
+            got = row[f"q{i}"]
+            out[c] = list(got) if got is not None else [None] * len(qs)
+    for c in cols:
+        if c in out:
+            continue
+        data = _clean(df, c, weight)
+        s = one_row(data.agg(F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")))
+        if not s["n"]:
+            out[c] = [None] * len(qs)
+            continue
+        vals = []
+        for q in qs:
+            pos = q * (s["n"] - 1)
+            lo_r, hi_r = math.floor(pos), math.ceil(pos)
+            lo_v = _select_rank(data, lo_r, s["lo"], s["hi"])
+            hi_v = lo_v if hi_r == lo_r else _select_rank(data, hi_r, s["lo"], s["hi"])
+            vals.append((hi_r - pos) * lo_v + (pos - lo_r) * hi_v if hi_r != lo_r else lo_v)
+        out[c] = vals
+    return out

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shopspark.functions.times import add_micros, to_micros, whole_days
 from shopspark.operators.joins import skew_safe_left_join
 from shopspark.operators.outliers import IQR_FACTOR, fences
-from shopspark.operators.quantiles import quantile, quantiles
+from shopspark.operators.quantiles import exact_quantile_values, quantile
 from shopspark.operators.sampling import draw_with_replacement
 from shopspark.operators.stats import one_row
 from shopspark.session import materialize
@@ -192,10 +192,10 @@ def high_spend_threshold(cleaned: dict[str, DataFrame], summary: DataFrame, *, a
         w = wide if wide is not None else wide_order_table(cleaned)
         return one_row(w.agg(quantile("payment_value", HIGH_SPEND_QUANTILE, approx=True).alias("p")))["p"]
     pays = complete_rows(cleaned)["payments"].select("order_id", "payment_value")
-    weighted = pays.join(summary.select("order_id", "w_pay"), "order_id")
-    return one_row(
-        weighted.agg(quantile("payment_value", HIGH_SPEND_QUANTILE, weight="w_pay").alias("p"))
-    )["p"]
+    weighted = materialize(pays.join(summary.select("order_id", "w_pay"), "order_id"))
+    return exact_quantile_values(weighted, ["payment_value"], [HIGH_SPEND_QUANTILE], weight="w_pay")[
+        "payment_value"
+    ][0]
 
 
 def high_spender(value: Column, threshold: float | None) -> Column:
@@ -259,8 +259,9 @@ def fit_statistics(inputs: ChurnModelInputs, high_spend: float | None) -> dict:
     """
     p = inputs.persons
     w = "customer_lifetime_orders"
-    qs = one_row(p.agg(quantiles("customer_avg_order_value", [0.25, 0.75], weight=w).alias("q")))["q"]
-    q1, q3 = (qs[0], qs[1]) if qs else (None, None)
+    q1, q3 = exact_quantile_values(p, ["customer_avg_order_value"], [0.25, 0.75], weight=w)[
+        "customer_avg_order_value"
+    ]
     lo, hi = fences(q1, q3, IQR_FACTOR)
     stats = {
         "max_purchase": inputs.clock.max_purchase,
@@ -269,8 +270,8 @@ def fit_statistics(inputs: ChurnModelInputs, high_spend: float | None) -> dict:
         "q1": q1, "q3": q3, "lower_fence": lo, "upper_fence": hi,
     }
     inside = _inside_fences(p, stats)
-    med = one_row(inside.agg(*[quantile(c, 0.5, weight=w).alias(_MEDIAN[c]) for c in IMPUTED]))
-    stats.update(med)
+    med = exact_quantile_values(inside, list(IMPUTED), [0.5], weight=w)
+    stats.update({_MEDIAN[c]: med[c][0] for c in IMPUTED})
     filled = _filled(inside, stats)
     wt = F.col(w).cast("double")
     mean_row = one_row(filled.agg(*[

@@ -138,3 +138,24 @@ def test_approximate_quantiles_stay_within_rank_bound(spark):
         hi = min(n - 1, int(q * (n - 1) + 0.001 * n) + 1)
         assert ordered[lo] <= est <= ordered[hi]
         assert est in set(values)
+
+
+def test_exact_selection_by_buckets_matches_percentile(spark, monkeypatch):
+    import random
+
+    import shopspark.operators.quantiles as Q
+
+    monkeypatch.setattr(Q, "MAX_COUNTED_DISTINCT", 0)
+    monkeypatch.setattr(Q, "COLLECT_ROWS", 50)
+    rng = random.Random(1)
+    # A third of the rows share one value; weights expand rows.
+    rows = [(rng.random() * 1000 if i % 3 else 5.0, rng.randint(1, 4)) for i in range(6000)]
+    rows += [(None, 1), (float("nan"), 1)]
+    df = spark.createDataFrame(rows, "v double, w bigint")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    probs = F.array(*[F.lit(q) for q in qs])
+    clean = F.when(~F.isnan("v"), F.col("v"))
+    for weight in (None, "w"):
+        got = Q.exact_quantile_values(df, ["v"], qs, weight=weight)["v"]
+        want = df.agg(F.percentile(clean, probs, F.col(weight)) if weight else F.percentile(clean, probs)).first()[0]
+        assert got == pytest.approx(want, rel=1e-12)
