@@ -9,12 +9,11 @@ rows:
   ``dropDuplicates`` keyed by a SHA-256 digest of the whole row, so the state
   holds 32 bytes per distinct row, appended to a Parquet file sink.
 * Keep-first per order needs the earliest row of a key *within* a batch too,
-  which a streaming dedup does not define. Each batch is therefore reduced to
-  its first row per order_id (file order) and anti-joined with the orders kept
-  by earlier batches; the batch's rows are written to their own
-  ``batch=<id>`` partition with overwrite, so a replayed batch replaces itself.
-  The order-status medians depend on all rows kept so far, so fills are
-  applied when the cleaned table is read.
+  which a streaming dedup does not define, so it is a streaming aggregate
+  keeping the first-arriving row per order_id in the state store; new keys
+  of each batch go to their own ``batch=<id>`` partition, overwritten if the
+  batch is replayed. The order-status medians depend on all rows kept so
+  far, so fills are applied when the cleaned table is read.
 * The per-person table is a complete-mode aggregation rewritten at every
   batch; its size grows with people and orders, not with raw rows.
 """
@@ -29,7 +28,6 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from shopspark.functions.nulls import nan_to_null
 from shopspark.functions.times import parse_timestamp
-from shopspark.operators.dedup import first_by_key
 from shopspark.operators.impute import group_median_fill
 from shopspark.plans import cleaning
 from shopspark.sources.folders import ROW_ORDER, table_path
@@ -124,28 +122,32 @@ def clean_reviews_stream(spark, source, out, checkpoint, files_per_batch=None) -
     )
 
 
-def _kept_orders(spark: SparkSession, out: str, before_batch: int) -> DataFrame | None:
-    try:
-        kept = spark.read.parquet(out)
-    except Exception:
-        return None
-    return kept.filter(F.col("batch") < before_batch).select("order_id")
-
-
 def keep_first_orders_stream(spark, source, out, checkpoint, files_per_batch=None, until_done=True):
-    """Append the first row of every new order_id (times parsed, not yet filled) to ``out``."""
+    """Append the first-arriving row of every new order_id (times parsed, not yet filled) to ``out``.
+
+    A streaming aggregate keyed by order_id keeps, in Spark's state store, the
+    row that arrived first (batch time, then file, then row in file) and the
+    first and last batch times the key was seen. In update mode each batch
+    sees only the keys it touched; those whose first and last batch times are
+    equal are new, and their kept row is written to the batch's own partition
+    (overwritten on replay, so a restart writes each order exactly once).
+    """
     schema = raw_schema("shop_orders")
-    stream = read_stream(spark, source, schema, files_per_batch).select(*schema.names, ROW_ORDER)
+    # The batch time is fixed per micro-batch and restored when a batch is replayed.
+    stream = read_stream(spark, source, schema, files_per_batch).withColumn("_batch_time", F.current_timestamp())
+    arrival = F.struct(F.col("_batch_time"), F.col(f"{ROW_ORDER}.file"), F.col(f"{ROW_ORDER}.row"))
+    firsts = stream.groupBy("order_id").agg(
+        F.min_by(F.struct(*[F.col(c) for c in schema.names if c != "order_id"]), arrival).alias("first"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"),
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = first_by_key(batch, "order_id")
-        seen = _kept_orders(batch.sparkSession, out, batch_id)
-        if seen is not None:
-            first = first.join(seen, "order_id", "left_anti")
-        parsed = cleaning.parse_order_times(first)
+        new = batch.filter(F.col("first_seen") == F.col("last_seen")).select("order_id", "first.*")
+        parsed = cleaning.parse_order_times(new.select(*schema.names))
         parsed.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, until_done)
+    return _run(firsts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, until_done)
 
 
 def cleaned_orders_view(spark: SparkSession, out: str) -> DataFrame:
