@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shopspark.functions.nulls import nan_to_null
 from shopspark.functions.times import add_micros, to_micros
-from shopspark.operators.quantiles import exact_quantile_values, quantile
+from shopspark.operators.quantiles import MAX_COUNTED_DISTINCT, exact_quantile_values, quantile
 from shopspark.operators.stats import join_small, one_row
+from shopspark.session import materialize
 
 
 def column_medians(df: DataFrame, cols: Sequence[str], *, approx: bool = False) -> dict[str, float | None]:
@@ -36,13 +38,60 @@ def group_time_medians(
     """Per non-null group: row count, missing count and median of each time column.
 
     The median is taken over absolute times (as microseconds since the epoch),
-    the middle value or the midpoint of the two middle values.
+    the middle value or the midpoint of the two middle values. Exact medians of
+    groups with few distinct times use Spark's ``percentile``; a group with
+    more distinct times than ``MAX_COUNTED_DISTINCT`` (one status can hold
+    most orders) is solved by range-bucket selection, so no task holds a
+    counter per distinct time.
     """
+    keyed = df.filter(F.col(group).isNotNull())
+    micros = keyed.select(group, *[to_micros(c).alias(c) for c in time_cols])
     aggs = [F.count(F.lit(1)).cast("bigint").alias("rows")]
     for c in time_cols:
         aggs.append(F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}__missing"))
-        aggs.append(add_micros(F.floor(quantile(to_micros(c), 0.5, approx=approx))).alias(f"{c}__median"))
-    return df.filter(F.col(group).isNotNull()).groupBy(group).agg(*aggs)
+        if approx:
+            aggs.append(F.floor(quantile(c, 0.5, approx=True)).alias(f"{c}__m"))
+        else:
+            aggs.append(F.approx_count_distinct(c).alias(f"{c}__d"))
+    stats = micros.groupBy(group).agg(*aggs)
+    if approx:
+        return stats.select(
+            group, "rows",
+            *[F.col(f"{c}__missing") for c in time_cols],
+            *[add_micros(F.col(f"{c}__m")).alias(f"{c}__median") for c in time_cols],
+        )
+    stats = materialize(stats)
+    hot = {
+        c: [r[group] for r in stats.filter(F.col(f"{c}__d") > MAX_COUNTED_DISTINCT).select(group).collect()]
+        for c in time_cols
+    }
+    counted = micros.groupBy(group).agg(
+        *[
+            F.floor(quantile(F.when(~F.col(group).isin(*hot[c]), F.col(c)) if hot[c] else F.col(c), 0.5))
+            .alias(f"{c}__m")
+            for c in time_cols
+        ]
+    )
+    out = stats.join(counted, group)
+    for c in time_cols:
+        if not hot[c]:
+            continue
+        solved = [
+            (g, exact_quantile_values(micros.filter(F.col(group) == F.lit(g)), [c], [0.5])[c][0])
+            for g in hot[c]
+        ]
+        fixes = df.sparkSession.createDataFrame(
+            [(g, None if v is None else math.floor(v)) for g, v in solved],
+            f"{group} {df.schema[group].dataType.simpleString()}, _fix long",
+        )
+        out = out.join(F.broadcast(fixes), group, "left").withColumn(
+            f"{c}__m", F.coalesce(F.col("_fix"), F.col(f"{c}__m"))
+        ).drop("_fix")
+    return out.select(
+        group, "rows",
+        *[F.col(f"{c}__missing") for c in time_cols],
+        *[add_micros(F.col(f"{c}__m")).alias(f"{c}__median") for c in time_cols],
+    )
 
 
 def group_median_fill(

@@ -159,3 +159,20 @@ def test_exact_selection_by_buckets_matches_percentile(spark, monkeypatch):
         got = Q.exact_quantile_values(df, ["v"], qs, weight=weight)["v"]
         want = df.agg(F.percentile(clean, probs, F.col(weight)) if weight else F.percentile(clean, probs)).first()[0]
         assert got == pytest.approx(want, rel=1e-12)
+
+
+def test_group_medians_with_hot_group(spark, monkeypatch):
+    import shopspark.operators.impute as I
+    import shopspark.operators.quantiles as Q
+
+    t0 = dt.datetime(2021, 1, 1)
+    rows = [("big", t0 + dt.timedelta(seconds=(i * 7919) % 5000)) for i in range(3000)]
+    rows += [("big", None), ("small", t0), ("small", t0 + dt.timedelta(seconds=3)), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, t timestamp_ntz")
+    want = {r["g"]: r["t__median"] for r in I.group_time_medians(df, "g", ["t"]).collect()}
+    monkeypatch.setattr(I, "MAX_COUNTED_DISTINCT", 100)
+    monkeypatch.setattr(Q, "MAX_COUNTED_DISTINCT", 0)
+    monkeypatch.setattr(Q, "COLLECT_ROWS", 20)
+    got = {r["g"]: r["t__median"] for r in I.group_time_medians(df, "g", ["t"]).collect()}
+    assert got == want
+    assert want["small"] == t0 + dt.timedelta(seconds=1.5) and want["none"] is None
