@@ -19,7 +19,7 @@ def _rows(df):
 def parts(small):
     """The raw tables cut into four files each, named in file order."""
     root = tempfile.mkdtemp(prefix="stream-src-")
-    for name in ("shop_orders", "order_payments", "order_reviews"):
+    for name in ("shop_orders", "order_payments", "order_reviews", "shop_customers"):
         table = pq.read_table(os.path.join(small, f"{name}.parquet"))
         os.makedirs(os.path.join(root, name))
         step = -(-table.num_rows // 4)
@@ -60,3 +60,26 @@ def test_payment_and_review_streams_equal_batch(spark, parts):
         spark, os.path.join(parts, "order_reviews"), f"{work}/r", f"{work}/rc", files_per_batch=2
     )
     assert _rows(revs) == _rows(cleaning.clean_reviews(spark.read.parquet(os.path.join(parts, "order_reviews"))))
+
+
+def test_person_order_stream_equals_batch(spark, parts):
+    from pyspark.sql import functions as F
+
+    from shopspark.functions.times import parse_timestamp
+    from shopspark.sources.folders import with_row_order
+
+    customers = cleaning.clean_customers(with_row_order(spark.read.parquet(os.path.join(parts, "shop_customers"))))
+    work = tempfile.mkdtemp(prefix="stream-out-")
+    got = stream.customer_last_order_stream(
+        spark, os.path.join(parts, "shop_orders"), customers, f"{work}/t", f"{work}/c", files_per_batch=1
+    )
+    orders = spark.read.parquet(os.path.join(parts, "shop_orders"))
+    want = (
+        orders.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.max(parse_timestamp("order_purchase_timestamp")).alias("last_purchase"),
+            F.countDistinct("order_id").alias("orders"),
+        )
+    )
+    assert _rows(got) == _rows(want)
