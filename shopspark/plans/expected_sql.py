@@ -458,3 +458,11 @@ OUTLIER_REPORT_ALL_TABLES_SQL = " UNION ALL ".join(
     for c, typ in _declared(t)
     if typ in ("int", "bigint", "double")
 )
+
+MISSING_PERCENTAGE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS \"Column\", "
+    f"CASE WHEN count(*) = 0 THEN NULL ELSE printf('%.2f%%', count(*) FILTER (WHERE {_missing(c, typ)}) / count(*) * 100) END "
+    f"AS \"Missing Percentage\" FROM {t}"
+    for t in _raw_tables()
+    for c, typ in _declared(t)
+)

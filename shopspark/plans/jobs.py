@@ -510,3 +510,16 @@ def customer_last_order_stream_job(spark: SparkSession, folder: str) -> DataFram
     out, ck = _stream_paths(spark, "person-orders-stream")
     customers = clean_customers_job(spark, folder)
     return stream.customer_last_order_stream(spark, table_path(folder, "shop_orders"), customers, out, ck)
+
+
+def missing_percentage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw table and column: the share of missing values (null or NaN) as text like ``12.50%``."""
+    raw = _raw(spark, folder, *RAW_TABLES)
+    parts = [
+        quality.missing_percentage(df).select(F.lit(name).alias("table_name"), "Column", "Missing Percentage")
+        for name, df in raw.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
