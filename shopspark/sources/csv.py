@@ -28,8 +28,9 @@ def read_csv_table(
 ) -> DataFrame:
     """Read one CSV file (or folder of CSV parts) with a header row.
 
-    ``multiline`` keeps quoted line breaks intact; it stops Spark from splitting
-    one file across tasks, so turn it off for very large files without them.
+    ``multiline`` keeps quoted line breaks intact. It makes each file one task
+    (files are still read in parallel), so for very large single files known
+    to hold no line breaks inside fields, turn it off to let Spark split them.
     """
     reader = (
         spark.read.option("header", True)
