@@ -146,8 +146,14 @@ def _close(a, b):
     return a == b
 
 
-def test_per_order_features_equal_brute_force(spark, small):
-    cleaned = jobs._cleaned(spark, small)
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_per_order_features_equal_brute_force(spark, data_dir, folder_name):
+    import os
+
+    folder = os.path.join(data_dir, folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {folder_name} tables")
+    cleaned = jobs._cleaned(spark, folder)
     summary = features.order_summary(cleaned)
     got = {r[0]: tuple(r[1:]) for r in features.person_features(summary, features.ChurnClock.of(summary)).collect()}
     want = _brute_force_persons(features.wide_order_table(cleaned))
