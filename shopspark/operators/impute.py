@@ -12,7 +12,6 @@ from shopspark.functions.nulls import nan_to_null
 from shopspark.functions.times import add_micros, to_micros
 from shopspark.operators.quantiles import MAX_COUNTED_DISTINCT, exact_quantile_values, quantile
 from shopspark.operators.stats import join_small, one_row
-from shopspark.session import materialize
 
 
 def column_medians(df: DataFrame, cols: Sequence[str], *, approx: bool = False) -> dict[str, float | None]:
@@ -49,30 +48,28 @@ def group_time_medians(
     aggs = [F.count(F.lit(1)).cast("bigint").alias("rows")]
     for c in time_cols:
         aggs.append(F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}__missing"))
-        if approx:
-            aggs.append(F.floor(quantile(c, 0.5, approx=True)).alias(f"{c}__m"))
-        else:
-            aggs.append(F.approx_count_distinct(c).alias(f"{c}__d"))
-    stats = micros.groupBy(group).agg(*aggs)
     if approx:
-        return stats.select(
+        out = micros.groupBy(group).agg(
+            *aggs, *[F.floor(quantile(c, 0.5, approx=True)).alias(f"{c}__m") for c in time_cols]
+        )
+        return out.select(
             group, "rows",
             *[F.col(f"{c}__missing") for c in time_cols],
             *[add_micros(F.col(f"{c}__m")).alias(f"{c}__median") for c in time_cols],
         )
-    stats = materialize(stats)
-    hot = {
-        c: [r[group] for r in stats.filter(F.col(f"{c}__d") > MAX_COUNTED_DISTINCT).select(group).collect()]
-        for c in time_cols
-    }
-    counted = micros.groupBy(group).agg(
+    hot = {c: [] for c in time_cols}
+    if micros.count() > MAX_COUNTED_DISTINCT:
+        distinct = micros.groupBy(group).agg(*[F.approx_count_distinct(c).alias(c) for c in time_cols])
+        for c in time_cols:
+            hot[c] = [r[group] for r in distinct.filter(F.col(c) > MAX_COUNTED_DISTINCT).select(group).collect()]
+    out = micros.groupBy(group).agg(
+        *aggs,
         *[
             F.floor(quantile(F.when(~F.col(group).isin(*hot[c]), F.col(c)) if hot[c] else F.col(c), 0.5))
             .alias(f"{c}__m")
             for c in time_cols
-        ]
+        ],
     )
-    out = stats.join(counted, group)
     for c in time_cols:
         if not hot[c]:
             continue

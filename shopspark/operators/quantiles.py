@@ -109,11 +109,15 @@ def exact_quantile_values(
     others are solved by :func:`_select_rank`, whose memory does not grow with
     the data. NaN and nulls are ignored.
     """
-    counts = one_row(
-        df.agg(*[F.approx_count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)])
-    )
     out: dict[str, list[float | None]] = {}
-    small = [c for i, c in enumerate(cols) if counts[f"d{i}"] <= MAX_COUNTED_DISTINCT]
+    if df.count() <= MAX_COUNTED_DISTINCT:
+        # Few rows, so few distinct values: no need to count them.
+        small = list(cols)
+    else:
+        counts = one_row(
+            df.agg(*[F.approx_count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)])
+        )
+        small = [c for i, c in enumerate(cols) if counts[f"d{i}"] <= MAX_COUNTED_DISTINCT]
     if small:
         row = one_row(
             df.agg(*[
