@@ -2,7 +2,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopspark.functions import nan_to_null, parse_timestamp, title_case, upper_case, whole_days
 
