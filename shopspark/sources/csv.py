@@ -15,8 +15,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shopspark.sources.folders import list_entries
 from shopspark.sources.schemas import RAW_SCHEMAS_DDL
 
-# Text read as a missing value in any column.
-NULL_TOKENS = ("NA", "N/A", "NULL", "null", "None", "NaN", "nan", "")
+# Text read as a missing value in any column: pandas' default missing-value
+# tokens, which the original single-machine reader applied.
+NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def _text_schema(schema: StructType) -> StructType:

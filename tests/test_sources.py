@@ -36,11 +36,12 @@ def test_csv_numeric_tokens(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(folder, "order_payments.csv"), "w") as f:
         f.write("order_id,payment_sequential,payment_type,payment_installments,payment_value\n")
-        f.write('"o1",1,"voucher",NA,NaN\n"o2",2,"credit_card",3,12.5\n')
+        f.write('"o1",1,"voucher",NA,NaN\n"o2",2,"credit_card",3,12.5\n"o3",3,#N/A,<NA>,-1.#IND\n')
     df = read_csv_table(spark, os.path.join(folder, "order_payments.csv"), raw_schema("order_payments"))
     rows = sorted(df.collect())
     assert rows[0]["payment_installments"] is None and rows[0]["payment_value"] is None
     assert rows[1]["payment_value"] == 12.5
+    assert (rows[2]["payment_type"], rows[2]["payment_installments"], rows[2]["payment_value"]) == (None, None, None)
 
 
 def test_empty_csv_folder_fails(spark):
