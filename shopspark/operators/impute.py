@@ -12,6 +12,7 @@ from shopspark.functions.nulls import nan_to_null
 from shopspark.functions.times import add_micros, to_micros
 from shopspark.operators.quantiles import MAX_COUNTED_DISTINCT, exact_quantile_values, quantile
 from shopspark.operators.stats import join_small, one_row
+from shopspark.session import materialize
 
 
 def column_medians(df: DataFrame, cols: Sequence[str], *, approx: bool = False) -> dict[str, float | None]:
@@ -32,7 +33,7 @@ def median_impute(df: DataFrame, cols: Sequence[str], *, approx: bool = False) -
 
 
 def group_time_medians(
-    df: DataFrame, group: str, time_cols: Sequence[str], *, approx: bool = False
+    df: DataFrame, group: str, time_cols: Sequence[str], *, approx: bool = False, written: bool = False
 ) -> DataFrame:
     """Per non-null group: row count, missing count and median of each time column.
 
@@ -43,6 +44,9 @@ def group_time_medians(
     most orders) is solved by range-bucket selection, so no task holds a
     counter per distinct time.
     """
+    if not approx and not written:
+        # Read several times below (row count, distinct times, medians).
+        df = materialize(df)
     keyed = df.filter(F.col(group).isNotNull())
     micros = keyed.select(group, *[to_micros(c).alias(c) for c in time_cols])
     aggs = [F.count(F.lit(1)).cast("bigint").alias("rows")]
@@ -98,7 +102,9 @@ def group_median_fill(
 
     Rows with a null group, and groups whose values are all null, stay null.
     """
-    medians = group_time_medians(df, group, time_cols, approx=approx).select(
+    # The input is read by the statistics and again by the fill: write it once.
+    df = materialize(df)
+    medians = group_time_medians(df, group, time_cols, approx=approx, written=True).select(
         group, *[f"{c}__median" for c in time_cols]
     )
     joined = join_small(df, medians, [group])
