@@ -14,8 +14,8 @@ rows:
   of each batch go to their own ``batch=<id>`` partition, overwritten if the
   batch is replayed. The order-status medians depend on all rows kept so
   far, so fills are applied when the cleaned table is read.
-* The per-person table is a complete-mode aggregation rewritten at every
-  batch; its size grows with people and orders, not with raw rows.
+* The per-person table keeps (person, order) pairs in the state store and
+  appends per-person deltas each batch; reading it aggregates the deltas.
 """
 
 from __future__ import annotations
@@ -173,24 +173,46 @@ def customer_last_order_stream(
     """Per person: latest purchase over all matched order rows and the number of distinct orders.
 
     ``customers`` is the cleaned customer table used as a fixed lookup; order
-    rows without a matching customer_id are ignored.
+    rows without a matching customer_id are ignored. A streaming aggregate
+    keyed by (person, order) keeps each pair's latest purchase and the batch
+    times it was first and last seen. Each batch sees only the pairs it
+    touched and appends, to its own ``batch=<id>`` partition, one delta row per
+    person: the pairs new in this batch and their latest purchase. The
+    per-person table is the aggregate of all deltas, so no batch rewrites it.
     """
     schema = raw_schema("shop_orders")
     orders = read_stream(spark, source, schema, files_per_batch).select(
         "order_id", "customer_id", parse_timestamp("order_purchase_timestamp").alias("purchase")
     )
     lookup = customers.select("customer_id", "customer_unique_id")
-    per_order = (
+    # The batch time is fixed per micro-batch and restored when a batch is replayed.
+    pairs = (
         orders.join(lookup, "customer_id")
+        .withColumn("_batch_time", F.current_timestamp())
         .groupBy("customer_unique_id", "order_id")
-        .agg(F.max("purchase").alias("purchase"))
+        .agg(
+            F.max("purchase").alias("purchase"),
+            F.min("_batch_time").alias("first_seen"),
+            F.max("_batch_time").alias("last_seen"),
+        )
     )
+    deltas = f"{out}/deltas"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        persons = batch.groupBy("customer_unique_id").agg(
-            F.max("purchase").alias("last_purchase"), F.count(F.lit(1)).cast("bigint").alias("orders")
+        delta = batch.groupBy("customer_unique_id").agg(
+            F.max("purchase").alias("last_purchase"),
+            F.count_if(F.col("first_seen") == F.col("last_seen")).cast("bigint").alias("new_orders"),
         )
-        persons.write.mode("overwrite").parquet(out)
+        delta.write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
+
+    _run(pairs.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    return person_orders_view(spark, deltas)
 
-    _run(per_order.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
-    return spark.read.parquet(out)
+
+def person_orders_view(spark: SparkSession, deltas: str) -> DataFrame:
+    """The per-person table from the appended deltas."""
+    return (
+        spark.read.parquet(deltas)
+        .groupBy("customer_unique_id")
+        .agg(F.max("last_purchase").alias("last_purchase"), F.sum("new_orders").cast("bigint").alias("orders"))
+    )

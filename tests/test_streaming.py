@@ -83,3 +83,26 @@ def test_person_order_stream_equals_batch(spark, parts):
         )
     )
     assert _rows(got) == _rows(want)
+
+
+def test_person_order_stream_survives_restart(spark, parts):
+    from shopspark.sources.folders import with_row_order
+
+    customers = cleaning.clean_customers(with_row_order(spark.read.parquet(os.path.join(parts, "shop_customers"))))
+    src = os.path.join(parts, "shop_orders")
+    work = tempfile.mkdtemp(prefix="stream-out-")
+    staged = os.path.join(work, "incoming")
+    os.makedirs(staged)
+    files = sorted(os.listdir(src))
+    out, ck = os.path.join(work, "t"), os.path.join(work, "c")
+    for f in files[:2]:
+        shutil.copy(os.path.join(src, f), staged)
+    stream.customer_last_order_stream(spark, staged, customers, out, ck, files_per_batch=1)
+    for f in files[2:]:
+        shutil.copy(os.path.join(src, f), staged)
+    resumed = stream.customer_last_order_stream(spark, staged, customers, out, ck, files_per_batch=1)
+    fresh_work = tempfile.mkdtemp(prefix="stream-out-")
+    fresh = stream.customer_last_order_stream(
+        spark, src, customers, os.path.join(fresh_work, "t"), os.path.join(fresh_work, "c")
+    )
+    assert _rows(resumed) == _rows(fresh)
