@@ -72,27 +72,27 @@ def iqr_filter(df: DataFrame, col: str, *, approx: bool = False, k: float = IQR_
 
 
 def outlier_values(df: DataFrame, cols: Sequence[str] | None = None, k: float = IQR_FACTOR) -> DataFrame:
-    """One row per column and distinct value strictly outside its fences, with its row count."""
+    """One row per column and distinct value strictly outside its fences, with its row count.
+
+    One scan: every row is unpivoted into (column, value) pairs, and each pair
+    is compared with its column's fences, looked up from a literal map (one
+    entry per column).
+    """
     cols = list(cols) if cols else numeric_columns(df.schema)
     stats = iqr_stats(df, cols, k=k)
-    data = nan_to_null(df.select(*cols))
-    parts = []
-    for c in cols:
-        s = stats[c]
-        if s["lower"] is None:
-            continue
-        v = F.col(c).cast("double")
-        parts.append(
-            data.filter((v < F.lit(s["lower"])) | (v > F.lit(s["upper"]))).select(
-                F.lit(c).alias("column_name"), v.alias("value")
-            )
-        )
+    fenced = [c for c in cols if stats[c]["lower"] is not None]
     spark = df.sparkSession
-    if not parts:
+    if not fenced:
         return spark.createDataFrame([], "column_name string, value double, rows bigint")
-    flagged = parts[0]
-    for p in parts[1:]:
-        flagged = flagged.unionByName(p)
+    lower = F.create_map(*[x for c in fenced for x in (F.lit(c), F.lit(float(stats[c]["lower"])))])
+    upper = F.create_map(*[x for c in fenced for x in (F.lit(c), F.lit(float(stats[c]["upper"])))])
+    pairs = nan_to_null(df.select(*fenced)).select(
+        F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in fenced
+        ]))
+    )
+    name, v = F.col("column_name"), F.col("value")
+    flagged = pairs.filter((v < F.element_at(lower, name)) | (v > F.element_at(upper, name)))
     return flagged.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
