@@ -23,7 +23,7 @@ from shopspark.operators.impute import group_median_fill
 from shopspark.operators.quality import column_report
 from shopspark.operators.stats import join_small
 from shopspark.sources.folders import ROW_ORDER, read_table
-from shopspark.sources.schemas import CLEANED_NAMES, RAW_TABLES
+from shopspark.sources.schemas import CLEANED_NAMES, RAW_TABLES, raw_schema
 from shopspark.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
@@ -64,8 +64,11 @@ DEDUP_KEYS: dict[str, list[str] | None] = {
 
 
 def read_raw_tables(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:
-    """Read raw tables by name with their file order attached; a missing table is an error."""
-    return {name: read_table(spark, folder, name, with_order=True) for name in names}
+    """Read raw tables by name with their declared schemas and file order attached.
+
+    A missing table is an error, not an empty table.
+    """
+    return {name: read_table(spark, folder, name, with_order=True, schema=raw_schema(name)) for name in names}
 
 
 def _data(df: DataFrame) -> DataFrame:

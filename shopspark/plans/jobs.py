@@ -19,16 +19,17 @@ from shopspark.plans import cleaning, features, metrics, model, workspace
 from shopspark.plans.workspace import cleaned_folder
 from shopspark.session import new_dir
 from shopspark.sources.folders import folder_summary, parquet_folder_scan, read_table, table_path
-from shopspark.sources.schemas import RAW_TABLES
+from shopspark.sources.schemas import RAW_TABLES, raw_schema
 from shopspark.sources.sinks import parquet_sink as write_and_read
 
 PAYMENT_NUMBERS = ("payment_sequential", "payment_installments", "payment_value")
 
 
 def _raw(spark, folder, *names, order=False):
+    """Raw tables by name, read with their declared schemas."""
     if order:
         return cleaning.read_raw_tables(spark, folder, names)
-    return {n: read_table(spark, folder, n) for n in names}
+    return {n: read_table(spark, folder, n, schema=raw_schema(n)) for n in names}
 
 
 # ---------------------------------------------------------------- cleaning
