@@ -216,7 +216,7 @@ class ChurnModelInputs:
     @staticmethod
     def build(cleaned: dict[str, DataFrame]) -> ChurnModelInputs:
         summary = materialize(order_summary(cleaned))
-        clock = ChurnClock.of(summary)
+        clock = ChurnClock.of(summary.select("order_purchase_timestamp"))
         persons = materialize(person_features(summary, clock))
         return ChurnModelInputs(cleaned, summary, clock, persons)
 

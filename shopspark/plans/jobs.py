@@ -262,8 +262,9 @@ def order_wide_join_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_churn_features_job(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = _cleaned(spark, folder)
-    summary = features.order_summary(cleaned)
-    return features.person_features(summary, features.ChurnClock.of(summary))
+    # Every complete order is a row of W, so the latest purchase needs only the orders table.
+    clock = features.ChurnClock.of(features.complete_rows(cleaned)["orders"])
+    return features.person_features(features.order_summary(cleaned), clock)
 
 
 def _person_columns(spark, folder, *cols):
