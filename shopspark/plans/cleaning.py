@@ -194,27 +194,36 @@ def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def cleaning_reports(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Missing values before and after cleaning, duplicates per raw table, untranslated categories."""
+def missing_report(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> DataFrame:
+    """Missing values per column of every raw table and every cleaned table."""
     before = [column_report(_data(df), name).withColumn("stage", F.lit("raw")) for name, df in raw.items()]
     after = [
         column_report(df, CLEANED_NAMES[name]).withColumn("stage", F.lit("cleaned"))
         for name, df in cleaned.items()
     ]
-    missing = before[0]
+    out = before[0]
     for p in before[1:] + after:
-        missing = missing.unionByName(p)
+        out = out.unionByName(p)
+    return out
+
+
+def raw_table_reports(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Duplicates per raw table under its cleaning rule, and untranslated categories."""
     dups = [duplicate_report(_data(df), DEDUP_KEYS[name], name) for name, df in raw.items()]
     duplicates = dups[0]
     for p in dups[1:]:
         duplicates = duplicates.unionByName(p)
     return {
-        "missing_report": missing,
         "duplicate_report": duplicates,
         "untranslated_categories": untranslated_categories(raw["products"], raw["category_names"]),
     }
 
 
+def cleaning_reports(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Missing values before and after cleaning, duplicates per raw table, untranslated categories."""
+    return {"missing_report": missing_report(raw, cleaned), **raw_table_reports(raw)}
+
+
 # Independent table writes submitted to Spark at the same time; each is still
 # split into tasks across the cluster, this only keeps small tables from
 # leaving executors idle while a large one finishes.
@@ -227,9 +236,10 @@ def clean_all_tables(
     """Clean the raw tables of ``raw_folder`` and write the eight cleaned tables to ``out_folder``.
 
     Each table is written with overwrite, so a rerun (also after a failure part
-    way) leaves exactly one copy. With ``reports`` the missing-value, duplicate
-    and untranslated-category reports are written beside them, computed from
-    the written tables. Returns one row per cleaned table with the rows written.
+    way) leaves exactly one copy. With ``reports`` the duplicate and
+    untranslated-category reports (from the raw tables, written alongside the
+    tables) and the missing-value report (raw and written tables) are written
+    beside them. Returns one row per cleaned table with the rows written.
     """
     raw = read_raw_tables(spark, raw_folder)
     cleaned = clean_tables(raw)
@@ -241,11 +251,16 @@ def clean_all_tables(
         log.info("wrote %s (%d rows)", name, rows)
         return name, rows
 
+    def write_raw_report(item) -> None:
+        write_table(item[1], out_folder, item[0])
+
+    raw_reports = raw_table_reports(raw) if reports else {}
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        report_jobs = [pool.submit(write_raw_report, item) for item in raw_reports.items()]
         counts = list(pool.map(write, cleaned))
+        for job in report_jobs:
+            job.result()
     if reports:
         written = {short: spark.read.parquet(f"{out_folder}/{CLEANED_NAMES[short]}.parquet") for short in cleaned}
-        report_tables = cleaning_reports(raw, written)
-        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-            list(pool.map(lambda kv: write_table(kv[1], out_folder, kv[0]), report_tables.items()))
+        write_table(missing_report(raw, written), out_folder, "missing_report")
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
