@@ -35,35 +35,43 @@ def _raw(spark, folder, *names, order=False):
 # ---------------------------------------------------------------- cleaning
 
 def clean_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with their English category (source name, then 'Unknown'), first row per product, title-cased."""
     raw = _raw(spark, folder, "products", "category_names", order=True)
     return cleaning.clean_products(raw["products"], raw["category_names"])
 
 
 def clean_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """First row per customer_id in file order, city title-cased, state upper-cased."""
     return cleaning.clean_customers(_raw(spark, folder, "shop_customers", order=True)["shop_customers"])
 
 
 def clean_geolocation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Location rows without exact repeats, city title-cased, state upper-cased."""
     return cleaning.clean_geolocation(_raw(spark, folder, "geolocation")["geolocation"])
 
 
 def clean_order_items_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines without exact repeats, shipping limit parsed to a timestamp."""
     return cleaning.clean_order_items(_raw(spark, folder, "order_lines")["order_lines"])
 
 
 def clean_payments_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments without exact repeats (NaN as null), payment type title-cased."""
     return cleaning.clean_payments(_raw(spark, folder, "order_payments")["order_payments"])
 
 
 def clean_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews without exact repeats, missing title and message filled with placeholders."""
     return cleaning.clean_reviews(_raw(spark, folder, "order_reviews")["order_reviews"])
 
 
 def clean_sellers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """First row per seller_id in file order, city title-cased, state upper-cased."""
     return cleaning.clean_sellers(_raw(spark, folder, "sellers", order=True)["sellers"])
 
 
 def clean_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """First row per order, five times parsed, approval and delivery gaps filled."""
     return cleaning.clean_orders(_raw(spark, folder, "shop_orders", order=True)["shop_orders"])
 
 
@@ -78,12 +86,14 @@ def parquet_sink_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parquet_folder_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column count of every NAME.parquet table directly in the folder."""
     return folder_summary(spark, parquet_folder_scan(spark, folder))
 
 
 # ---------------------------------------------------------------- reports
 
 def duplicate_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw table: rows caught by its duplicate rule, rows removed and rows left."""
     names = [n for n in RAW_TABLES if n != "category_names"]
     raw = _raw(spark, folder, *names)
     parts = [dedup.duplicate_report(raw[n], cleaning.DEDUP_KEYS[n], n) for n in names]
@@ -94,57 +104,69 @@ def duplicate_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqr_outlier_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of each numeric payment column outside the 1.5·IQR fences, with row counts."""
     pays = _raw(spark, folder, "order_payments")["order_payments"]
     return outliers.outlier_values(pays, PAYMENT_NUMBERS)
 
 
 def untranslated_categories_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct product categories with no English name, null included."""
     raw = _raw(spark, folder, "products", "category_names")
     return cleaning.untranslated_categories(raw["products"], raw["category_names"])
 
 
 def table_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of each raw table: position, type, row count and column count."""
     return quality.table_profile(_raw(spark, folder, *RAW_TABLES))
 
 
 def data_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of each raw table: type, rows, missing values and percent, with duplicate counts."""
     return quality.data_quality_report(_raw(spark, folder, *RAW_TABLES), cleaning.DEDUP_KEYS)
 
 
 def outlier_report_all_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, fences and outlier counts of every numeric column of every raw table."""
     return outliers.numeric_profile(spark, _raw(spark, folder, *RAW_TABLES))
 
 
 # ---------------------------------------------------------------- single operators
 
 def normalize_nulls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw products with every NaN turned into null."""
     return nan_to_null(_raw(spark, folder, "products")["products"])
 
 
 def translate_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw products with their English category name (null when untranslated)."""
     raw = _raw(spark, folder, "products", "category_names")
     return cleaning.translate_lookup(raw["products"], raw["category_names"])
 
 
 def drop_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Translated products reduced to product_id and the English name."""
     return cleaning.drop_columns(
         translate_lookup_job(spark, folder), ["product_category_name", *cleaning.PRODUCT_MEASURES]
     )
 
 
 def drop_null_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw orders with a value in every column."""
     return _raw(spark, folder, "shop_orders")["shop_orders"].na.drop("any")
 
 
 def dedup_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """First raw row of each order in file order, times still text."""
     return dedup.first_by_key(_raw(spark, folder, "shop_orders", order=True)["shop_orders"], "order_id")
 
 
 def dedup_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw location rows without exact repeats, values unchanged."""
     return dedup.distinct_rows(_raw(spark, folder, "geolocation")["geolocation"])
 
 
 def title_case_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw customer city with its title-cased form."""
     cities = _raw(spark, folder, "shop_customers")["shop_customers"].select("customer_city")
     return cities.filter(F.col("customer_city").isNotNull()).distinct().select(
         "customer_city", title_case("customer_city").alias("city_title")
@@ -152,6 +174,7 @@ def title_case_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upper_case_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw customer and seller state with its upper-cased form."""
     raw = _raw(spark, folder, "shop_customers", "sellers")
     states = raw["shop_customers"].select(F.col("customer_state").alias("state")).unionByName(
         raw["sellers"].select(F.col("seller_state").alias("state"))
@@ -162,11 +185,13 @@ def upper_case_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five raw order times parsed to timestamps."""
     orders = _raw(spark, folder, "shop_orders")["shop_orders"]
     return orders.select("order_id", *[parse_timestamp(c).alias(c) for c in cleaning.ORDER_TIMES])
 
 
 def fill_constant_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Review titles and messages with placeholders for missing text."""
     reviews = _raw(spark, folder, "order_reviews")["order_reviews"]
     return fill_constant(
         reviews.select("review_id", "order_id", "review_comment_title", "review_comment_message"),
@@ -175,6 +200,7 @@ def fill_constant_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_from_column_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order approval time, falling back to the purchase time of the same row."""
     orders = _raw(spark, folder, "shop_orders")["shop_orders"]
     purchase = parse_timestamp("order_purchase_timestamp")
     return orders.select(
@@ -189,6 +215,7 @@ def _first_orders(spark, folder):
 
 
 def status_delivery_medians_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order status: rows, missing delivery times and their medians."""
     med = impute.group_time_medians(_first_orders(spark, folder), "order_status", cleaning.DELIVERY_TIMES)
     return med.select(
         "order_status",
@@ -208,10 +235,12 @@ def _group_median_fill(spark, folder, approx):
 
 
 def group_median_fill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery times with gaps filled from the exact per-status medians."""
     return _group_median_fill(spark, folder, False)
 
 
 def group_median_fill_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery times with gaps filled from bounded-memory per-status medians."""
     return _group_median_fill(spark, folder, True)
 
 
@@ -222,14 +251,17 @@ def _median_impute(spark, folder, approx):
 
 
 def median_impute_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment installments and values with gaps filled from exact column medians."""
     return _median_impute(spark, folder, False)
 
 
 def median_impute_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment installments and values with gaps filled from bounded-memory medians."""
     return _median_impute(spark, folder, True)
 
 
 def standard_scale_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Line price and freight standardised to zero mean and unit population deviation."""
     lines = _raw(spark, folder, "order_lines")["order_lines"]
     scaled = scale.standard_scale(lines, ["price", "freight_value"], suffix="_scaled")
     return scaled.select(
@@ -238,10 +270,12 @@ def standard_scale_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqr_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments whose value lies inside the inclusive 1.5·IQR fences."""
     return outliers.iqr_filter(_raw(spark, folder, "order_payments")["order_payments"], "payment_value")
 
 
 def iqr_filter_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments inside fences built from bounded-memory quartile estimates."""
     pays = _raw(spark, folder, "order_payments")["order_payments"]
     return outliers.iqr_filter(pays, "payment_value", approx=True)
 
@@ -257,10 +291,12 @@ def _inputs(spark, folder):
 
 
 def order_wide_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide order table: complete cleaned orders with customer, lines, payments, reviews."""
     return features.wide_order_table(_cleaned(spark, folder))
 
 
 def customer_churn_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: last purchase, churn label and the purchase, payment and review features."""
     cleaned = _cleaned(spark, folder)
     # Every complete order is a row of W, so the latest purchase needs only the orders table.
     clock = features.ChurnClock.of(features.complete_rows(cleaned)["orders"])
@@ -272,30 +308,37 @@ def _person_columns(spark, folder, *cols):
 
 
 def last_order_date_job(spark, folder):
+    """Latest purchase time of each person."""
     return _person_columns(spark, folder, "last_purchase")
 
 
 def churn_label_job(spark, folder):
+    """Churn label of each person (last purchase more than 180 days before the latest)."""
     return _person_columns(spark, folder, "is_churned")
 
 
 def lifetime_orders_job(spark, folder):
+    """Wide order rows of each person, fan-out counted."""
     return _person_columns(spark, folder, "customer_lifetime_orders")
 
 
 def avg_order_value_job(spark, folder):
+    """Mean payment value of each person over wide rows."""
     return _person_columns(spark, folder, "customer_avg_order_value")
 
 
 def days_since_last_order_job(spark, folder):
+    """Whole days from each person's last purchase to the latest purchase."""
     return _person_columns(spark, folder, "customer_days_since_last_order")
 
 
 def avg_installments_job(spark, folder):
+    """Mean payment installments of each person over wide rows."""
     return _person_columns(spark, folder, "customer_avg_installments")
 
 
 def review_features_job(spark, folder):
+    """Mean review score and reviewed wide rows of each person."""
     return _person_columns(spark, folder, "avg_review_score", "total_reviews")
 
 
@@ -318,14 +361,17 @@ def _high_spender(spark, folder, approx):
 
 
 def high_spender_flag_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each wide row flagged when its payment is above the exact 90th percentile."""
     return _high_spender(spark, folder, False)
 
 
 def high_spender_flag_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each wide row flagged against a bounded-memory 90th percentile."""
     return _high_spender(spark, folder, True)
 
 
 def attach_customer_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each wide row with its person's label, features and its high-spender flag."""
     inputs = _inputs(spark, folder)
     threshold = features.high_spend_threshold(inputs.cleaned, inputs.summary)
     return features.attach_person_features(inputs, threshold)
@@ -338,20 +384,24 @@ def _fitted(spark, folder):
 
 
 def feature_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted statistics the training set depends on, as one row."""
     _, stats = _fitted(spark, folder)
     return features.statistics_frame(spark, stats)
 
 
 def scaled_feature_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide rows of people inside the fences with filled, standardised features."""
     inputs, stats = _fitted(spark, folder)
     return features.scaled_rows(inputs, stats).drop(features.ROW_KEY)
 
 
 def select_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The four model features and the label of the scaled rows."""
     return scaled_feature_matrix_job(spark, folder).select(*features.FEATURES, "is_churned")
 
 
 def union_all_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Churned scaled rows followed by the others, repeats kept."""
     rows = select_features_job(spark, folder)
     return rows.filter(F.col("is_churned") == 1).unionByName(rows.filter(F.col("is_churned") == 0))
 
@@ -363,6 +413,7 @@ def training_rows(spark: SparkSession, folder: str, seed: int = features.SEED) -
 
 
 def churn_training_set_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-balanced training set: every churned row plus as many drawn others."""
     return training_rows(spark, folder).drop(features.ROW_KEY)
 
 
@@ -380,10 +431,12 @@ def _rule_predictions(spark, folder):
 
 
 def accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the rule 'one wide row means churned' against the churn label."""
     return metrics.accuracy(_rule_predictions(spark, folder), "is_churned", "prediction")
 
 
 def classification_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the one-wide-row rule."""
     return metrics.classification_report(_rule_predictions(spark, folder), "is_churned", "prediction")
 
 
@@ -394,10 +447,12 @@ def _split(spark, folder):
 
 
 def train_test_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The training set with an exact, seeded 20% test flag."""
     return _split(spark, folder).drop(features.ROW_KEY)
 
 
 def class_weight_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Negatives, positives and the positive-class weight of the training rows."""
     return model.class_weight(_split(spark, folder).filter(~F.col("is_test")))
 
 
@@ -438,6 +493,7 @@ def gbt_train_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def early_stopping_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out log loss per boosting round and the best round."""
     return model.loss_curve(spark, _trained(spark, folder))
 
 
@@ -446,6 +502,7 @@ def _test_rows(spark, folder):
 
 
 def predict_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probability and prediction for each held-out row."""
     fitted = _trained(spark, folder)
     return model.predict(fitted, _test_rows(spark, folder)).select("is_churned", "probability", "prediction")
 
@@ -479,6 +536,7 @@ def _stream_paths(spark, purpose):
 
 
 def clean_orders_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned orders from the raw orders read as a stream."""
     from shopspark.streaming import cleaning as stream
 
     out, ck = _stream_paths(spark, "orders-stream")
@@ -486,6 +544,7 @@ def clean_orders_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_order_items_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned order lines from the raw lines read as a stream."""
     from shopspark.streaming import cleaning as stream
 
     out, ck = _stream_paths(spark, "items-stream")
@@ -493,6 +552,7 @@ def clean_order_items_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_payments_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned payments from the raw payments read as a stream."""
     from shopspark.streaming import cleaning as stream
 
     out, ck = _stream_paths(spark, "payments-stream")
@@ -500,6 +560,7 @@ def clean_payments_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_reviews_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned reviews from the raw reviews read as a stream."""
     from shopspark.streaming import cleaning as stream
 
     out, ck = _stream_paths(spark, "reviews-stream")
@@ -507,6 +568,7 @@ def clean_reviews_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_last_order_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: latest purchase and distinct orders, kept up to date from the order stream."""
     from shopspark.streaming import cleaning as stream
 
     out, ck = _stream_paths(spark, "person-orders-stream")
