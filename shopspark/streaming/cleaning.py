@@ -134,6 +134,8 @@ def keep_first_orders_stream(spark, source, out, checkpoint, files_per_batch=Non
     """
     schema = raw_schema("shop_orders")
     # The batch time is fixed per micro-batch and restored when a batch is replayed.
+    # A batch starts only after the previous batch's write job has finished, so
+    # consecutive batch times differ (by far more than their millisecond unit).
     stream = read_stream(spark, source, schema, files_per_batch).withColumn("_batch_time", F.current_timestamp())
     arrival = F.struct(F.col("_batch_time"), F.col(f"{ROW_ORDER}.file"), F.col(f"{ROW_ORDER}.row"))
     firsts = stream.groupBy("order_id").agg(
