@@ -26,12 +26,19 @@ def title_case(c: Column | str) -> Column:
         runs,
         lambda r: F.when(
             r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(_upper_first(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
         ).otherwise(r),
     )
     return F.array_join(folded, "")
 
 
+def _upper_first(ch: Column) -> Column:
+    """Upper case of one letter, or the letter itself when its upper case is longer
+    (a leading "ß" would become "SS"), so title case never changes the length."""
+    up = F.upper(ch)
+    return F.when(F.length(up) == 1, up).otherwise(ch)
+
+
 def upper_case(c: Column | str) -> Column:
     """Full Unicode upper case; characters without case are unchanged."""
     return F.upper(_as_col(c))

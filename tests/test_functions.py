@@ -30,6 +30,7 @@ def test_title_case_examples(spark):
         "ÁGUA BOA": "Água Boa",
         "x-açu  ": "X-Açu  ",
         "Travel_Jewellery": "Travel_Jewellery",
+        "ßtraße": "ßtraße",
         "": "",
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "s string")
