@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shopspark.llm.components import connected_components
 from shopspark.llm.words import ranges, shingle_hashes, slices, split_words
-from shopspark.llm.work import Stages
+from shopspark.llm.work import Stages, meetings
 from shopspark.sources.folders import read_table
 
 #: Shingles that one task joins at once.
@@ -296,18 +296,11 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     weights = stages.write(placed.groupBy("area").agg(F.sum("n").alias("weight")))
     total = weights.agg(F.sum("weight")).first()[0] or 0
     tasks = max(1, int(total / TASK_TOKENS))
-    # An area beyond one task's size is cut into blocks, and every two blocks meet in a task.
-    blocks = F.ceil(F.col("weight") * 2 / BLOCK_TOKENS).cast("long")
-    placed = placed.join(weights, "area").withColumn("blocks", F.when(F.col("weight") > BLOCK_TOKENS, blocks).otherwise(1))
-    mine = F.pmod(F.xxhash64("id"), "blocks")
-    meetings = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.transform(
-            F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != mine),
-            lambda k: F.least(k, mine) * F.col("blocks") + F.greatest(k, mine),
-        )
+    # Small areas share tasks; one beyond a task's size is joined block by block.
+    small = F.pmod(F.xxhash64("area"), F.lit(tasks))
+    placed = placed.join(weights, "area").withColumn(
+        "task", F.explode(F.when(F.col("weight") <= BLOCK_TOKENS, F.array(small)).otherwise(meetings("area", "weight", BLOCK_TOKENS, "id")))
     )
-    placed = placed.withColumn("meeting", F.explode(meetings))
-    placed = placed.withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("area"), F.lit(tasks))).otherwise(F.xxhash64("area", "meeting")))
     links = stages.write(
         placed.select("task", "area", "id", "size", "tokens").groupBy("task").applyInArrow(_join_blocks(percent), "a long, b long")
     )

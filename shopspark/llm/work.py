@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopspark.session import new_dir
 
@@ -32,6 +33,15 @@ class Stages:
             where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
 
 
-def shuffle_parts(df: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def meetings(group: str, weight: str, limit: int, member: str) -> Column:
+    """Tasks that compare every two members of a group: one up to ``limit``, several beyond.
+
+    A group heavier than ``limit`` is cut into blocks by the hash of ``member``;
+    every two blocks meet in a task of their own, so none gets more than its share.
+    The result is an array of task keys to explode.
+    """
+    blocks = F.when(F.col(weight) > limit, F.ceil(F.col(weight) * 2 / limit)).otherwise(1).cast("long")
+    mine = F.pmod(F.xxhash64(member), blocks)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: k != mine)
+    pairs = F.transform(others, lambda k: F.xxhash64(F.col(group), F.least(k, mine), F.greatest(k, mine)))
+    return F.when(blocks == 1, F.array(F.xxhash64(F.col(group)))).otherwise(pairs)
