@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopspark.llm.samples import held_out, labelled_sample
 from shopspark.llm.words import slices, split_words
@@ -141,12 +142,12 @@ def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     """Replace ``text`` by ``lang_pred`` and ``score``, the winner's share of probability.
 
     Texts that are null or hold no letter are ``und`` with score 0, as is every
-    text if there are no samples. Other columns pass unchanged; ties go to the
-    language first in order.
+    text if there are no samples. Other columns pass, but for those with the new
+    names; ties go to the language first in order.
     """
-    rest = [f for f in docs.schema if f.name != "text"]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest] + ["lang_pred string", "score double"])
-    return docs.mapInArrow(_parse(samples), schema)
+    rest = [f for f in docs.schema if f.name not in ("text", "lang_pred", "score")]
+    schema = T.StructType([*rest, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return docs.select(*(f"`{f.name}`" for f in rest), "text").mapInArrow(_parse(samples), schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
