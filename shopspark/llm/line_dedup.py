@@ -38,14 +38,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ends. Texts that are null or have fewer than three lines stay as they are.
     Rows with the same id and text count as one occurrence and are treated alike.
     """
+    rows = docs.select(F.struct("*").alias("row"))
     found = repeated_lines(docs.select("id", "text"))
-    found = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "covered")
-    joined = docs.join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("covered", i))
-    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.coalesce(F.size("covered"), F.lit(0)).cast("long")
-    names = [F.col(f"`{c}`") if c != "text" else text.alias("text") for c in docs.columns]
-    return joined.select(*names, F.when(F.col("covered").isNull(), 0).otherwise(removed).cast("long").alias("lines_removed"))
+    same = F.col("row.id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    kept = F.filter(F.split("row.text", "\n", -1), lambda x, i: ~F.array_contains("covered", i))
+    text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    removed = F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")).cast("long")
+    rest = [c for c in docs.columns if c != "lines_removed"]
+    return rows.join(found, same, "left").select(
+        *(text.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in rest), removed.alias("lines_removed")
+    )
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
