@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspark.llm.components import connected_components
-from shopspark.llm.words import ranges, shingle_hashes, slices, split_words
+from shopspark.llm.words import ranges, shingle_hashes, shrink, slices, split_words, unshrink
 from shopspark.llm.work import Stages, meetings
 from shopspark.sources.folders import read_table
 
@@ -35,7 +35,7 @@ from shopspark.sources.folders import read_table
 BLOCK_TOKENS = 3_000_000
 #: Shingles of small neighbourhoods that share a task.
 TASK_TOKENS = 400_000
-#: Shingle hashes in one exchanged range, about 10 bytes each.
+#: Shingle hashes in one exchanged range, about 8 bytes each.
 RANGE_TOKENS = 2_000_000
 
 _COLUMNS = {"part": pa.int32(), "pack": pa.int64(), "at": pa.int64()} | dict.fromkeys(
@@ -70,12 +70,12 @@ def _send(width: int, parts: int):
             rows = [
                 {
                     "part": -1 - (pack % parts), "pack": pack, "ids": piece["id"].to_numpy().tobytes(),
-                    "sizes": sizes.tobytes(), "owners": owners.astype(np.uint16).tobytes(), "counts": counts.tobytes(),
+                    "sizes": sizes.tobytes(), "owners": shrink(owners.astype(np.uint16)), "counts": shrink(counts),
                 }
             ]
             for k in np.flatnonzero(np.diff(cuts)):
                 own = slice(cuts[k], cuts[k + 1])
-                rows.append({"part": int(k), "pack": pack, "at": int(cuts[k]), "hashes": hashes[own].tobytes(), "counts": counts[own].tobytes()})
+                rows.append({"part": int(k), "pack": pack, "at": int(cuts[k]), "hashes": shrink(hashes[own], True), "counts": shrink(counts[own])})
             pack += 1
             yield _batch(rows)
 
@@ -86,8 +86,8 @@ def _count(table: pa.Table) -> pa.Table:
     """Answer each pack with the hashes of this range that several rows have, and their row counts."""
     if table["part"][0].as_py() < 0:
         return table
-    hashes = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.uint16) for x in table["counts"].to_pylist()])
+    hashes = [unshrink(x, np.uint64, True) for x in table["hashes"].to_pylist()]
+    counts = np.concatenate([unshrink(x, np.uint16) for x in table["counts"].to_pylist()])
     everything = np.concatenate(hashes)
     order = np.argsort(everything)
     ordered = everything[order]
@@ -101,7 +101,7 @@ def _count(table: pa.Table) -> pa.Table:
         end += len(mine)
         shared = np.flatnonzero(seen > 1)
         if len(shared):
-            rows.append({"part": 0, "pack": pack, "at": at, "owners": (shared + at).tobytes(), "hashes": mine[shared].tobytes(), "counts": seen[shared].tobytes()})
+            rows.append({"part": 0, "pack": pack, "at": at, "owners": shrink(shared + at, True), "hashes": shrink(mine[shared], True), "counts": shrink(seen[shared])})
     return pa.Table.from_batches([_batch(rows)]) if rows else table.slice(0, 0)
 
 
@@ -112,10 +112,10 @@ def _gather(percent: int):
         rows = table.to_pylist()
         own = next(r for r in rows if r["ids"] is not None)
         ids, sizes = np.frombuffer(own["ids"], np.int64), np.frombuffer(own["sizes"], np.int32).astype(np.int64)
-        owners, repeats = np.frombuffer(own["owners"], np.uint16), np.frombuffer(own["counts"], np.uint16).astype(np.int64)
+        owners, repeats = unshrink(own["owners"], np.uint16), unshrink(own["counts"], np.uint16).astype(np.int64)
         answers = [r for r in rows if r["ids"] is None]
         at, hashes, counts = (
-            np.concatenate([np.empty(0, kind), *(np.frombuffer(r[c], kind) for r in answers)])
+            np.concatenate([np.empty(0, kind), *(unshrink(r[c], kind, c != "counts") for r in answers)])
             for c, kind in (("owners", np.int64), ("hashes", np.uint64), ("counts", np.int64))
         )
         times = repeats[at]

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 #: Text bytes and rows that a task holds as words at once; a longer text is a slice of its own.
 SLICE_BYTES = 6_000_000
@@ -111,6 +112,20 @@ def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, owners
 
 
+def shrink(values: np.ndarray, ordered: bool = False) -> bytes:
+    """Numbers as compressed bytes; ``ordered`` ones as the steps between them."""
+    if ordered and len(values):
+        values = np.append(values[:1], np.diff(values))
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unshrink(data: bytes, kind: type, ordered: bool = False) -> np.ndarray:
+    """The numbers that ``shrink`` compressed."""
+    flat = np.frombuffer(zstandard.decompress(data), np.uint8)
+    values = np.ascontiguousarray(flat.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if ordered else values
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``start .. start + length - 1`` of every range, one after the other."""
     ends = np.cumsum(lengths)
