@@ -29,7 +29,7 @@ from shopspark.sources.folders import read_table
 SAMPLE_ROWS, SAMPLE_BYTES, SAMPLE_CHARACTERS = 300, 20_000, 40_000
 #: Words that a task remembers between slices.
 REMEMBERED = 400_000
-SLICE = 16_000_000
+SLICE = 8_000_000
 
 
 class SuffixAutomaton:
