@@ -19,14 +19,15 @@ def title_case(c: Column | str) -> Column:
     Any other character (space, digit, underscore, apostrophe, hyphen) is kept
     and ends the run, so ``d'oeste`` gives ``D'Oeste`` and ``credit_card`` gives
     ``Credit_Card``. Spark's ``initcap`` splits on spaces only and would give
-    ``D'oeste``. Null stays null.
+    ``D'oeste``. ``İ`` inside a word becomes ``i``, as its own lower case has two
+    characters. Null stays null.
     """
     runs = F.regexp_extract_all(_as_col(c), F.lit(_RUNS), 1)
     folded = F.transform(
         runs,
         lambda r: F.when(
             r.rlike(r"^\p{L}"),
-            F.concat(_upper_first(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(_upper_first(F.substring(r, 1, 1)), F.lower(F.translate(F.substring(r, 2, 1 << 30), "İ", "i"))),
         ).otherwise(r),
     )
     return F.array_join(folded, "")

@@ -82,3 +82,8 @@ def test_nan_to_null(spark):
     rows = nan_to_null(df).collect()
     assert [r["v"] for r in rows] == [1.0, None, None]
     assert rows[0]["s"] == "NaN"
+
+
+def test_title_case_keeps_the_length_of_dotted_capital_i(spark):
+    row = spark.createDataFrame([("xİa",)], "s string").select(title_case("s").alias("t"), title_case(title_case("s")).alias("again")).first()
+    assert row.t == row.again == "Xia"
