@@ -180,18 +180,22 @@ def clean_orders(orders: DataFrame, *, approx: bool = False) -> DataFrame:
     return group_median_fill(kept, "order_status", DELIVERY_TIMES, approx=approx)
 
 
-def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All eight cleaned tables, keyed by their short names (lazy)."""
-    return {
-        "products": clean_products(raw["products"], raw["category_names"]),
-        "customers": clean_customers(raw["shop_customers"]),
-        "geolocation": clean_geolocation(raw["geolocation"]),
-        "order_items": clean_order_items(raw["order_lines"]),
-        "payments": clean_payments(raw["order_payments"]),
-        "reviews": clean_reviews(raw["order_reviews"]),
-        "sellers": clean_sellers(raw["sellers"]),
-        "orders": clean_orders(raw["shop_orders"]),
-    }
+# Each cleaned table by its short name: its cleaner and the raw tables the cleaner takes.
+CLEANERS = {
+    "products": (clean_products, ("products", "category_names")),
+    "customers": (clean_customers, ("shop_customers",)),
+    "geolocation": (clean_geolocation, ("geolocation",)),
+    "order_items": (clean_order_items, ("order_lines",)),
+    "payments": (clean_payments, ("order_payments",)),
+    "reviews": (clean_reviews, ("order_reviews",)),
+    "sellers": (clean_sellers, ("sellers",)),
+    "orders": (clean_orders, ("shop_orders",)),
+}
+
+
+def raw_sources(names) -> list[str]:
+    """The raw tables that the named cleaned tables are made from."""
+    return [source for name in names for source in CLEANERS[name][1]]
 
 
 def missing_report(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> DataFrame:
@@ -208,20 +212,15 @@ def missing_report(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) ->
 
 
 def raw_table_reports(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Duplicates per raw table under its cleaning rule, and untranslated categories."""
+    """Duplicates per raw table under its cleaning rule and, with products, untranslated categories."""
     dups = [duplicate_report(_data(df), DEDUP_KEYS[name], name) for name, df in raw.items()]
     duplicates = dups[0]
     for p in dups[1:]:
         duplicates = duplicates.unionByName(p)
-    return {
-        "duplicate_report": duplicates,
-        "untranslated_categories": untranslated_categories(raw["products"], raw["category_names"]),
-    }
-
-
-def cleaning_reports(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Missing values before and after cleaning, duplicates per raw table, untranslated categories."""
-    return {"missing_report": missing_report(raw, cleaned), **raw_table_reports(raw)}
+    reports = {"duplicate_report": duplicates}
+    if "products" in raw:
+        reports["untranslated_categories"] = untranslated_categories(raw["products"], raw["category_names"])
+    return reports
 
 
 # Independent table writes submitted to Spark at the same time; each is still
@@ -231,9 +230,12 @@ CONCURRENT_WRITES = 4
 
 
 def clean_all_tables(
-    spark: SparkSession, raw_folder: str, out_folder: str, *, reports: bool = True
+    spark: SparkSession, raw_folder: str, out_folder: str, *, reports: bool = True, names=tuple(CLEANERS)
 ) -> DataFrame:
-    """Clean the raw tables of ``raw_folder`` and write the eight cleaned tables to ``out_folder``.
+    """Clean the raw tables of ``raw_folder`` and write the cleaned tables to ``out_folder``.
+
+    ``names`` picks cleaned tables by short name (default: all eight); only the
+    raw tables they are made from are read.
 
     Each table is written with overwrite, so a rerun (also after a failure part
     way) leaves exactly one copy. With ``reports`` the duplicate and
@@ -241,8 +243,8 @@ def clean_all_tables(
     tables) and the missing-value report (raw and written tables) are written
     beside them. Returns one row per cleaned table with the rows written.
     """
-    raw = read_raw_tables(spark, raw_folder)
-    cleaned = clean_tables(raw)
+    raw = read_raw_tables(spark, raw_folder, raw_sources(names))
+    cleaned = {name: CLEANERS[name][0](*(raw[source] for source in CLEANERS[name][1])) for name in names}
 
     def write(short: str) -> tuple[str, int]:
         name = CLEANED_NAMES[short]
@@ -264,3 +266,9 @@ def clean_all_tables(
         written = {short: spark.read.parquet(f"{out_folder}/{CLEANED_NAMES[short]}.parquet") for short in cleaned}
         write_table(missing_report(raw, written), out_folder, "missing_report")
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
+
+
+def clean_table(spark: SparkSession, raw_folder: str, out_folder: str, name: str) -> DataFrame:
+    """Clean one table by short name, write it and its reports to ``out_folder``, and return it read back."""
+    clean_all_tables(spark, raw_folder, out_folder, names=[name])
+    return read_table(spark, out_folder, CLEANED_NAMES[name])

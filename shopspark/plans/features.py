@@ -92,13 +92,18 @@ def _at_least_one(c: str) -> Column:
     return F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(1)).cast("bigint")
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of doubles as decimals of ten places, so that the order in which rows arrive cannot change it."""
+    return F.sum((F.col(c) if isinstance(c, str) else c).cast("decimal(28,10)"))
+
+
 def order_summary(cleaned: dict[str, DataFrame]) -> DataFrame:
     """One row per complete order: its person, purchase time, W-row weights and child sums."""
     t = complete_rows(cleaned)
     items = t["order_items"].groupBy("order_id").agg(F.count(F.lit(1)).alias("n_items"))
     pays = t["payments"].groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_pays"),
-        F.sum("payment_value").alias("value_sum"),
+        exact_sum("payment_value").cast("double").alias("value_sum"),
         F.count("payment_value").alias("value_n"),
         F.sum("payment_installments").alias("inst_sum"),
         F.count("payment_installments").alias("inst_n"),
@@ -160,7 +165,7 @@ def person_features(summary: DataFrame, clock: ChurnClock) -> DataFrame:
     agg = summary.filter(F.col(PERSON).isNotNull()).groupBy(PERSON).agg(
         F.max("order_purchase_timestamp").alias("last_purchase"),
         F.sum("w_rows").alias("customer_lifetime_orders"),
-        F.sum(F.col("value_sum") * F.col("w_pay")).alias("_vs"),
+        exact_sum(F.col("value_sum") * F.col("w_pay")).alias("_vs"),
         F.sum(F.col("value_n") * F.col("w_pay")).alias("_vn"),
         F.sum(F.col("inst_sum") * F.col("w_pay")).alias("_is"),
         F.sum(F.col("inst_n") * F.col("w_pay")).alias("_in"),
@@ -275,12 +280,12 @@ def fit_statistics(inputs: ChurnModelInputs, high_spend: float | None) -> dict:
     filled = _filled(inside, stats)
     wt = F.col(w).cast("double")
     mean_row = one_row(filled.agg(*[
-        F.try_divide(F.sum(F.col(c) * wt), F.sum(wt)).alias(f"mean_{_SHORT[c]}") for c in FEATURES
+        _ratio(exact_sum(F.col(c) * wt), F.sum(w)).alias(f"mean_{_SHORT[c]}") for c in FEATURES
     ]))
     stats.update(mean_row)
     var_row = one_row(filled.agg(*[
-        F.try_divide(
-            F.sum(wt * F.pow(F.col(c) - F.lit(mean_row[f"mean_{_SHORT[c]}"]), 2)), F.sum(wt)
+        _ratio(
+            exact_sum(wt * F.pow(F.col(c) - F.lit(mean_row[f"mean_{_SHORT[c]}"]), 2)), F.sum(w)
         ).alias(f"std_{_SHORT[c]}")
         for c in FEATURES
     ]))

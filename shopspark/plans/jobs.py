@@ -17,7 +17,7 @@ from shopspark.functions.times import parse_timestamp
 from shopspark.operators import dedup, impute, outliers, quality, scale
 from shopspark.plans import cleaning, features, metrics, model, workspace
 from shopspark.plans.workspace import cleaned_folder
-from shopspark.session import new_dir
+from shopspark.session import job_dir
 from shopspark.sources.folders import folder_summary, parquet_folder_scan, read_table, table_path
 from shopspark.sources.schemas import RAW_TABLES, raw_schema
 from shopspark.sources.sinks import parquet_sink as write_and_read
@@ -34,55 +34,60 @@ def _raw(spark, folder, *names, order=False):
 
 # ---------------------------------------------------------------- cleaning
 
+def _clean(spark, folder, name):
+    """One cleaned table, written with its duplicate and missing-value reports and read back."""
+    return cleaning.clean_table(spark, folder, job_dir(spark, f"clean-{name}", folder), name)
+
+
 def clean_products_job(spark: SparkSession, folder: str) -> DataFrame:
     """Products with their English category (source name, then 'Unknown'), first row per product, title-cased."""
-    raw = _raw(spark, folder, "products", "category_names", order=True)
-    return cleaning.clean_products(raw["products"], raw["category_names"])
+    return _clean(spark, folder, "products")
 
 
 def clean_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """First row per customer_id in file order, city title-cased, state upper-cased."""
-    return cleaning.clean_customers(_raw(spark, folder, "shop_customers", order=True)["shop_customers"])
+    return _clean(spark, folder, "customers")
 
 
 def clean_geolocation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Location rows without exact repeats, city title-cased, state upper-cased."""
-    return cleaning.clean_geolocation(_raw(spark, folder, "geolocation")["geolocation"])
+    return _clean(spark, folder, "geolocation")
 
 
 def clean_order_items_job(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines without exact repeats, shipping limit parsed to a timestamp."""
-    return cleaning.clean_order_items(_raw(spark, folder, "order_lines")["order_lines"])
+    return _clean(spark, folder, "order_items")
 
 
 def clean_payments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Payments without exact repeats (NaN as null), payment type title-cased."""
-    return cleaning.clean_payments(_raw(spark, folder, "order_payments")["order_payments"])
+    return _clean(spark, folder, "payments")
 
 
 def clean_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews without exact repeats, missing title and message filled with placeholders."""
-    return cleaning.clean_reviews(_raw(spark, folder, "order_reviews")["order_reviews"])
+    return _clean(spark, folder, "reviews")
 
 
 def clean_sellers_job(spark: SparkSession, folder: str) -> DataFrame:
     """First row per seller_id in file order, city title-cased, state upper-cased."""
-    return cleaning.clean_sellers(_raw(spark, folder, "sellers", order=True)["sellers"])
+    return _clean(spark, folder, "sellers")
 
 
 def clean_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     """First row per order, five times parsed, approval and delivery gaps filled."""
-    return cleaning.clean_orders(_raw(spark, folder, "shop_orders", order=True)["shop_orders"])
+    return _clean(spark, folder, "orders")
 
 
 def clean_all_tables_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean all raw tables into a fresh output folder under the shared work folder."""
-    return cleaning.clean_all_tables(spark, folder, new_dir(spark, "cleaned-tables"))
+    """Clean all raw tables into an output folder under the shared work folder; a rerun replaces them."""
+    return cleaning.clean_all_tables(spark, folder, job_dir(spark, "cleaned-tables", folder))
 
 
 def parquet_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned orders as ``cleaned_orders_table`` and return them read back."""
-    return write_and_read(spark, clean_orders_job(spark, folder), new_dir(spark, "sink"), "cleaned_orders_table")
+    orders = cleaning.clean_orders(_raw(spark, folder, "shop_orders", order=True)["shop_orders"])
+    return write_and_read(spark, orders, job_dir(spark, "sink", folder), "cleaned_orders_table")
 
 
 def parquet_folder_scan_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -508,12 +513,10 @@ def predict_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_persist_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Score held-out rows with the model in memory and with a copy saved and loaded in a new session."""
-    fitted = _trained(spark, folder)
-    path = new_dir(spark, "model-copy")
-    model.save_model(fitted, path)
-    loaded = model.load_model(spark.newSession(), path)
-    test = _test_rows(spark, folder)
+    """Train, then score held-out rows with the model in memory and with its saved copy, loaded in a new session."""
+    fitted, split, _ = _train(spark, folder)
+    loaded = model.load_model(spark.newSession(), workspace.model_folder(spark, folder))
+    test = split.filter(F.col("is_test"))
     before = fitted.probabilities(test, "probability_before").select(features.ROW_KEY, "probability_before")
     after = loaded.probabilities(test, "probability_after").select(features.ROW_KEY, "probability_after")
     return before.join(after, features.ROW_KEY).orderBy(features.ROW_KEY).select(
@@ -525,13 +528,14 @@ def score_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score every person with the saved model and its stored statistics; scores are written as a table."""
     fitted = _trained(spark, folder)
     scores = model.score_persons(fitted, customer_churn_features_job(spark, folder))
-    return write_and_read(spark, scores, new_dir(spark, "scores"), "customer_churn_scores")
+    return write_and_read(spark, scores, job_dir(spark, "scores", folder), "customer_churn_scores")
 
 
 # ---------------------------------------------------------------- streams over the raw tables
 
-def _stream_paths(spark, purpose):
-    base = new_dir(spark, purpose)
+def _stream_paths(spark, purpose, folder):
+    """Output and checkpoint of a stream: the same on every run, so that it goes on where it stopped."""
+    base = job_dir(spark, purpose, folder)
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -539,7 +543,7 @@ def clean_orders_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders from the raw orders read as a stream."""
     from shopspark.streaming import cleaning as stream
 
-    out, ck = _stream_paths(spark, "orders-stream")
+    out, ck = _stream_paths(spark, "orders-stream", folder)
     return stream.clean_orders_stream(spark, table_path(folder, "shop_orders"), out, ck)
 
 
@@ -547,7 +551,7 @@ def clean_order_items_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned order lines from the raw lines read as a stream."""
     from shopspark.streaming import cleaning as stream
 
-    out, ck = _stream_paths(spark, "items-stream")
+    out, ck = _stream_paths(spark, "items-stream", folder)
     return stream.clean_order_items_stream(spark, table_path(folder, "order_lines"), out, ck)
 
 
@@ -555,7 +559,7 @@ def clean_payments_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned payments from the raw payments read as a stream."""
     from shopspark.streaming import cleaning as stream
 
-    out, ck = _stream_paths(spark, "payments-stream")
+    out, ck = _stream_paths(spark, "payments-stream", folder)
     return stream.clean_payments_stream(spark, table_path(folder, "order_payments"), out, ck)
 
 
@@ -563,7 +567,7 @@ def clean_reviews_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned reviews from the raw reviews read as a stream."""
     from shopspark.streaming import cleaning as stream
 
-    out, ck = _stream_paths(spark, "reviews-stream")
+    out, ck = _stream_paths(spark, "reviews-stream", folder)
     return stream.clean_reviews_stream(spark, table_path(folder, "order_reviews"), out, ck)
 
 
@@ -571,7 +575,7 @@ def customer_last_order_stream_job(spark: SparkSession, folder: str) -> DataFram
     """Per person: latest purchase and distinct orders, kept up to date from the order stream."""
     from shopspark.streaming import cleaning as stream
 
-    out, ck = _stream_paths(spark, "person-orders-stream")
+    out, ck = _stream_paths(spark, "person-orders-stream", folder)
     customers = clean_customers_job(spark, folder)
     return stream.customer_last_order_stream(spark, table_path(folder, "shop_orders"), customers, out, ck)
 

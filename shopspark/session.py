@@ -9,6 +9,7 @@ folder is only used when the setting is missing and Spark runs in local mode
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +41,11 @@ def new_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the shared folder where a job on ``source`` keeps its output, the same on every run."""
+    return f"{shared_dir(spark)}/{purpose}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df):
     """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder.
 

@@ -63,11 +63,16 @@ def read_table(
     with_order: bool = False,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Read ``folder/name.parquet`` (file or folder of files); missing input is an error."""
+    """Read ``folder/name.parquet`` (file or folder of files); a missing table or declared column is an error."""
+    path = table_path(folder, name)
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(folder, name))
+        found = {c.lower() for c in reader.parquet(path).columns}
+        missing = [c for c in schema.names if c.lower() not in found]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        reader = spark.read.schema(schema)
+    df = reader.parquet(path)
     return with_row_order(df) if with_order else df
 
 
