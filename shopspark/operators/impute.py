@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopspark.functions.nulls import nan_to_null
 from shopspark.functions.times import add_micros, to_micros
-from shopspark.operators.quantiles import MAX_COUNTED_DISTINCT, exact_quantile_values, quantile
+from shopspark.operators.quantiles import exact_quantile_values, grouped_quantiles, quantile
 from shopspark.operators.stats import join_small, one_row
 from shopspark.session import materialize
 
@@ -19,7 +18,7 @@ def column_medians(df: DataFrame, cols: Sequence[str], *, approx: bool = False)
     data = nan_to_null(df.select(*cols))
     if not approx:
         return {c: v[0] for c, v in exact_quantile_values(data, cols, [0.5]).items()}
-    row = one_row(data.agg(*[quantile(c, 0.5, approx=True).alias(c) for c in cols]))
+    row = one_row(data.agg(*[quantile(c, 0.5).alias(c) for c in cols]))
     return {c: row[c] for c in cols}
 
 
@@ -38,14 +37,10 @@ def group_time_medians(
     """Per non-null group: row count, missing count and median of each time column.
 
     The median is taken over absolute times (as microseconds since the epoch),
-    the middle value or the midpoint of the two middle values. Exact medians of
-    groups with few distinct times use Spark's ``percentile``; a group with
-    more distinct times than ``MAX_COUNTED_DISTINCT`` (one status can hold
-    most orders) is solved by range-bucket selection, so no task holds a
-    counter per distinct time.
+    the middle value or the midpoint of the two middle values.
     """
     if not approx and not written:
-        # Read several times below (row count, distinct times, medians).
+        # Read several times below (counts, medians).
         df = materialize(df)
     keyed = df.filter(F.col(group).isNotNull())
     micros = keyed.select(group, *[to_micros(c).alias(c) for c in time_cols])
@@ -53,41 +48,12 @@ def group_time_medians(
     for c in time_cols:
         aggs.append(F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}__missing"))
     if approx:
-        out = micros.groupBy(group).agg(
-            *aggs, *[F.floor(quantile(c, 0.5, approx=True)).alias(f"{c}__m") for c in time_cols]
+        out = micros.groupBy(group).agg(*aggs, *[F.floor(quantile(c, 0.5)).alias(f"{c}__m") for c in time_cols])
+    else:
+        medians = grouped_quantiles(micros, [group], time_cols, [0.5]).groupBy(group).agg(
+            *[F.floor(F.max(F.when(F.col("_column") == c, F.col("_value")))).alias(f"{c}__m") for c in time_cols]
         )
-        return out.select(
-            group, "rows",
-            *[F.col(f"{c}__missing") for c in time_cols],
-            *[add_micros(F.col(f"{c}__m")).alias(f"{c}__median") for c in time_cols],
-        )
-    hot = {c: [] for c in time_cols}
-    if micros.count() > MAX_COUNTED_DISTINCT:
-        distinct = micros.groupBy(group).agg(*[F.approx_count_distinct(c).alias(c) for c in time_cols])
-        for c in time_cols:
-            hot[c] = [r[group] for r in distinct.filter(F.col(c) > MAX_COUNTED_DISTINCT).select(group).collect()]
-    out = micros.groupBy(group).agg(
-        *aggs,
-        *[
-            F.floor(quantile(F.when(~F.col(group).isin(*hot[c]), F.col(c)) if hot[c] else F.col(c), 0.5))
-            .alias(f"{c}__m")
-            for c in time_cols
-        ],
-    )
-    for c in time_cols:
-        if not hot[c]:
-            continue
-        solved = [
-            (g, exact_quantile_values(micros.filter(F.col(group) == F.lit(g)), [c], [0.5])[c][0])
-            for g in hot[c]
-        ]
-        fixes = df.sparkSession.createDataFrame(
-            [(g, None if v is None else math.floor(v)) for g, v in solved],
-            f"{group} {df.schema[group].dataType.simpleString()}, _fix long",
-        )
-        out = out.join(F.broadcast(fixes), group, "left").withColumn(
-            f"{c}__m", F.coalesce(F.col("_fix"), F.col(f"{c}__m"))
-        ).drop("_fix")
+        out = micros.groupBy(group).agg(*aggs).join(medians, group, "left")
     return out.select(
         group, "rows",
         *[F.col(f"{c}__missing") for c in time_cols],

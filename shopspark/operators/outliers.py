@@ -50,7 +50,7 @@ def iqr_stats(
     data = nan_to_null(df.select(*cols, *([weight] if weight else [])))
     aggs = [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]
     if approx:
-        aggs += [quantiles(c, [0.25, 0.75], approx=True).alias(f"q{i}") for i, c in enumerate(cols)]
+        aggs += [quantiles(c, [0.25, 0.75]).alias(f"q{i}") for i, c in enumerate(cols)]
     row = one_row(data.agg(*aggs))
     exact = {} if approx else exact_quantile_values(data, cols, [0.25, 0.75], weight=weight)
     out = {}

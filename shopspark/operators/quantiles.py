@@ -1,8 +1,9 @@
 """Quantiles with linear interpolation at position q·(n−1) of the ascending values.
 
-``exact`` uses Spark's ``percentile`` aggregate: each map task keeps a count per
-distinct value and the partial maps are merged after the shuffle, so memory
-grows with the number of distinct values, not with rows. ``approx`` uses
+Exact quantiles count the rows of each distinct value, deal the values in
+order over partitions, and look up the wanted ranks only in the partitions
+that hold them. All columns, groups and quantiles share these passes, and no
+task holds more than its share of the distinct values. ``approx`` uses
 ``percentile_approx`` whose sketch has a fixed size; with the default accuracy
 every estimate lies within 0.0001·n ranks of the exact position and is always
 one of the input values.
@@ -10,138 +11,73 @@ one of the input values.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopspark.operators.stats import one_row
+from shopspark.session import materialize
 
 DEFAULT_ACCURACY = 10_000
 
 
-def quantiles(
-    c: Column | str,
-    qs: Sequence[float],
-    *,
-    approx: bool = False,
-    weight: Column | str | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> Column:
-    """Aggregate expression returning an array of quantiles of ``c`` (nulls ignored)."""
+def quantiles(c: Column | str, qs: Sequence[float], *, accuracy: int = DEFAULT_ACCURACY) -> Column:
+    """Aggregate expression returning an array of estimated quantiles of ``c`` (nulls ignored)."""
     col = F.col(c) if isinstance(c, str) else c
-    probs = F.array(*[F.lit(float(q)) for q in qs])
-    if approx:
-        if weight is not None:
-            raise ValueError("weighted approximate quantiles are not supported")
-        return F.percentile_approx(col.cast("double"), probs, accuracy).cast("array<double>")
-    if weight is None:
-        return F.percentile(col, probs)
-    w = F.col(weight) if isinstance(weight, str) else weight
-    # percentile ignores rows whose value is null; a zero weight drops the row too.
-    return F.percentile(col, probs, w.cast("bigint"))
+    return F.percentile_approx(col.cast("double"), F.array(*[F.lit(float(q)) for q in qs]), accuracy).cast("array<double>")
 
 
 def quantile(c: Column | str, q: float, **kw) -> Column:
     return quantiles(c, [q], **kw)[0]
 
 
-# Columns with at most this many distinct values use Spark's percentile
-# (one counter per distinct value); above it, exact selection by range buckets.
-MAX_COUNTED_DISTINCT = 1_000_000
-REFINE_BUCKETS = 65_536
-COLLECT_ROWS = 100_000
+def grouped_quantiles(
+    df: DataFrame, keys: Sequence[str], cols: Sequence[str], qs: Sequence[float], weight: str | None = None
+) -> DataFrame:
+    """``keys``, ``_column``, ``_i``, ``_value``: exact quantile ``qs[_i]`` of each column in each group.
 
-
-def _clean(df: DataFrame, col: str, weight: str | None) -> DataFrame:
-    v = F.col(col).cast("double")
-    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    return df.select(v.alias("v"), w.alias("w")).filter(F.col("v").isNotNull() & ~F.isnan("v") & (F.col("w") > 0))
-
-
-def _select_rank(data: DataFrame, rank: int, lo: float, hi: float) -> float:
-    """Value at 0-based ``rank`` (weights expand rows) among values in [lo, hi].
-
-    Each pass splits the current range into equal-width buckets, sums the
-    weights per bucket (a partial aggregate over at most 65,537 groups), keeps
-    the bucket holding the rank and narrows the range to that bucket's values.
-    A bucket holding a single value answers at once; a bucket with few rows is
-    finished exactly on the driver.
+    A row counts ``weight`` times. Null and NaN values, rows without a positive
+    weight and groups with a null key are left out.
     """
-    below = 0
-    while True:
-        if lo == hi:
-            return lo
-        part = data.filter(F.col("v").between(F.lit(lo), F.lit(hi)))
-        bucket = F.width_bucket(F.col("v"), F.lit(lo), F.lit(hi), F.lit(REFINE_BUCKETS))
-        stats = (
-            part.groupBy(bucket.alias("b"))
-            .agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .orderBy("b")
-            .collect()
-        )
-        for s in stats:
-            if below + s["w"] > rank:
-                break
-            below += s["w"]
-        else:
-            raise ValueError("rank outside the data")
-        lo, hi = s["lo"], s["hi"]
-        if lo != hi and s["n"] <= COLLECT_ROWS:
-            values = (
-                part.filter(F.col("v").between(F.lit(lo), F.lit(hi)))
-                .groupBy("v").agg(F.sum("w").alias("w")).orderBy("v").collect()
-            )
-            for r in values:
-                if below + r["w"] > rank:
-                    return r["v"]
-                below += r["w"]
-            raise ValueError("rank outside the data")
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    values = F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_v")) for c in cols])
+    by = [*keys, "_column"]
+    counted = (
+        df.select(*keys, w.alias("_w"), F.inline(values))
+        .filter(F.col("_v").isNotNull() & ~F.isnan("_v") & (F.col("_w") > 0))
+        .groupBy(*by, "_v").agg(F.sum("_w").alias("_w"))
+    )
+    # Partitions hold consecutive values; each keeps its number.
+    counted = materialize(counted.repartitionByRange(*by, "_v").withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(*by)
+    parts = counted.groupBy(*by, "_part").agg(F.sum("_w").alias("_n")).select(
+        *by, "_part", "_n",
+        (F.sum("_n").over(group.orderBy("_part")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(group).alias("_total"),
+    )
+    wanted = (
+        parts.select("*", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("_i", "_q"))
+        .withColumn("_at", F.col("_q") * (F.col("_total") - 1))
+        .withColumns({"_low": F.floor("_at"), "_high": F.ceil("_at")})
+        .filter((F.col("_low") < F.col("_before") + F.col("_n")) & (F.col("_high") >= F.col("_before")))
+    )
+    upto = F.col("_before") + F.sum("_w").over(Window.partitionBy(*by, "_part", "_i").orderBy("_v"))
+    placed = counted.join(wanted, [*by, "_part"]).withColumn("_upto", upto)
+
+    def value_at(rank: str) -> Column:
+        holds = (F.col(rank) < F.col("_upto")) & (F.col(rank) >= F.col("_upto") - F.col("_w"))
+        return F.max(F.when(holds, F.col("_v")))
+
+    found = placed.groupBy(*by, "_i", "_at", "_low", "_high").agg(value_at("_low").alias("_a"), value_at("_high").alias("_b"))
+    between = (F.col("_high") - F.col("_at")) * F.col("_a") + (F.col("_at") - F.col("_low")) * F.col("_b")
+    return found.select(*by, "_i", F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(between).alias("_value"))
 
 
 def exact_quantile_values(
     df: DataFrame, cols: Sequence[str], qs: Sequence[float], weight: str | None = None
 ) -> dict[str, list[float | None]]:
-    """Exact quantiles (linear interpolation at q·(N−1), N the total weight) of several columns.
-
-    Columns with few distinct values go through one ``percentile`` aggregate;
-    others are solved by :func:`_select_rank`, whose memory does not grow with
-    the data. NaN and nulls are ignored.
-    """
-    out: dict[str, list[float | None]] = {}
-    if df.count() <= MAX_COUNTED_DISTINCT:
-        # Few rows, so few distinct values: no need to count them.
-        small = list(cols)
-    else:
-        counts = one_row(
-            df.agg(*[F.approx_count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)])
-        )
-        small = [c for i, c in enumerate(cols) if counts[f"d{i}"] <= MAX_COUNTED_DISTINCT]
-    if small:
-        row = one_row(
-            df.agg(*[
-                quantiles(F.when(~F.isnan(F.col(c).cast("double")), F.col(c)), qs, weight=weight).alias(f"q{i}")
-                for i, c in enumerate(small)
-            ])
-        )
-        for i, c in enumerate(small):
-            got = row[f"q{i}"]
-            out[c] = list(got) if got is not None else [None] * len(qs)
-    for c in cols:
-        if c in out:
-            continue
-        data = _clean(df, c, weight)
-        s = one_row(data.agg(F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")))
-        if not s["n"]:
-            out[c] = [None] * len(qs)
-            continue
-        vals = []
-        for q in qs:
-            pos = q * (s["n"] - 1)
-            lo_r, hi_r = math.floor(pos), math.ceil(pos)
-            lo_v = _select_rank(data, lo_r, s["lo"], s["hi"])
-            hi_v = lo_v if hi_r == lo_r else _select_rank(data, hi_r, s["lo"], s["hi"])
-            vals.append((hi_r - pos) * lo_v + (pos - lo_r) * hi_v if hi_r != lo_r else lo_v)
-        out[c] = vals
+    """Exact quantiles of several columns; None for a column without values."""
+    out: dict[str, list[float | None]] = {c: [None] * len(qs) for c in cols}
+    for r in grouped_quantiles(df, [], cols, qs, weight).collect():
+        out[r["_column"]][r["_i"]] = r["_value"]
     return out

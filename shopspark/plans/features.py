@@ -195,7 +195,7 @@ def high_spend_threshold(cleaned: dict[str, DataFrame], summary: DataFrame, *, a
     """
     if approx:
         w = wide if wide is not None else wide_order_table(cleaned)
-        return one_row(w.agg(quantile("payment_value", HIGH_SPEND_QUANTILE, approx=True).alias("p")))["p"]
+        return one_row(w.agg(quantile("payment_value", HIGH_SPEND_QUANTILE).alias("p")))["p"]
     pays = complete_rows(cleaned)["payments"].select("order_id", "payment_value")
     weighted = materialize(pays.join(summary.select("order_id", "w_pay"), "order_id"))
     return exact_quantile_values(weighted, ["payment_value"], [HIGH_SPEND_QUANTILE], weight="w_pay")[

@@ -1,6 +1,7 @@
 """Bounded-memory jobs: each estimate lies within 0.001·n ranks of the exact position."""
 
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -21,9 +22,9 @@ def test_median_impute_approx_fill_values(spark, small):
     missing = raw.filter(F.col("payment_value").isNull() | F.isnan("payment_value")).count()
     values = [r[0] for r in raw.select("payment_value").collect() if r[0] is not None and not math.isnan(r[0])]
     allowed = _allowed(values, 0.5)
-    kept = {r[0] for r in raw.select("payment_value").collect()}
-    fills = {r[0] for r in out.select("payment_value").collect()} - kept
-    assert len(fills) <= 1 and fills <= allowed
+    # What is left after taking each original value away once are the fills.
+    fills = Counter(r[0] for r in out.select("payment_value").collect()) - Counter(values)
+    assert len(fills) == (missing > 0) and set(fills) <= allowed and fills.total() == missing
     assert out.count() == raw.count()
     if missing:
         assert out.filter(F.col("payment_value").isNull()).count() == 0

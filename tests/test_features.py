@@ -160,3 +160,14 @@ def test_per_order_features_equal_brute_force(spark, data_dir, folder_name):
     assert got.keys() == want.keys()
     for u in want:
         assert all(_close(a, b) for a, b in zip(got[u], want[u])), u
+
+
+def test_sums_do_not_depend_on_row_order(spark):
+    from shopspark.plans.features import exact_sum
+
+    amounts = [0.1, 0.2, 0.3, 1e9, 1e-9, 7.77] * 50
+    sums = {
+        spark.createDataFrame([(v,) for v in order], "v double").repartition(n).agg(exact_sum("v")).first()[0]
+        for order, n in ((amounts, 1), (sorted(amounts), 5), (amounts[::-1], 3))
+    }
+    assert len(sums) == 1

@@ -41,7 +41,7 @@ def test_csv_numeric_tokens(spark):
     rows = sorted(df.collect())
     assert rows[0]["payment_installments"] is None and rows[0]["payment_value"] is None
     assert rows[1]["payment_value"] == 12.5
-    assert (rows[2]["payment_type"], rows[2]["payment_installments"], rows[2]["payment_value"]) == (None, None, None)
+    assert (rows[2]["payment_type"], rows[2]["payment_installments"], rows[2]["payment_value"]) == ("#N/A", None, None)
 
 
 def test_empty_csv_folder_fails(spark):
@@ -60,3 +60,16 @@ def test_parquet_scan_and_sink_round_trip(spark, small):
     again = parquet_sink(spark, orders, out, "t")
     assert again.count() == orders.count()
     assert again.schema == orders.schema
+
+
+def test_csv_text_and_inferred_types(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_text(
+        "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01037,n/a,SP\ns2,02000,NA,#N/A\n"
+    )
+    (tmp_path / "other.csv").write_text("code,size,share,none\n01037,5,0.5,\n2000,NA,2,\n")
+    tables = csv_folder_scan(spark, str(tmp_path), single_line=["other"])
+    assert [tuple(r) for r in tables["sellers"].orderBy("seller_id").collect()] == [
+        ("s1", "01037", "n/a", "SP"), ("s2", "02000", None, "#N/A"),
+    ]
+    assert dict(tables["other"].dtypes) == {"code": "string", "size": "bigint", "share": "double", "none": "string"}
+    assert {tuple(r) for r in tables["other"].collect()} == {("01037", 5, 0.5, None), ("2000", None, 2.0, None)}
