@@ -10,6 +10,7 @@ cleaners need on their input; :func:`read_raw_tables` attaches it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from shopspark.operators.dedup import distinct_rows, duplicate_report, first_by_
 from shopspark.operators.impute import group_median_fill
 from shopspark.operators.quality import column_report
 from shopspark.operators.stats import join_small
+from shopspark.session import materialize
+from shopspark.sources.csv import csv_folder_scan
 from shopspark.sources.folders import ROW_ORDER, read_table
 from shopspark.sources.schemas import CLEANED_NAMES, RAW_TABLES, raw_schema
 from shopspark.sources.sinks import write_table
@@ -235,7 +238,15 @@ def clean_all_tables(
     """Clean the raw tables of ``raw_folder`` and write the cleaned tables to ``out_folder``.
 
     ``names`` picks cleaned tables by short name (default: all eight); only the
-    raw tables they are made from are read.
+    raw tables they are made from are read. See :func:`write_cleaned` for the rest.
+    """
+    return write_cleaned(spark, read_raw_tables(spark, raw_folder, raw_sources(names)), out_folder, reports=reports, names=names)
+
+
+def write_cleaned(
+    spark: SparkSession, raw: dict[str, DataFrame], out_folder: str, *, reports: bool = True, names=tuple(CLEANERS)
+) -> DataFrame:
+    """Clean raw tables (with file order attached) and write the results to ``out_folder``.
 
     Each table is written with overwrite, so a rerun (also after a failure part
     way) leaves exactly one copy. With ``reports`` the duplicate and
@@ -243,7 +254,6 @@ def clean_all_tables(
     tables) and the missing-value report (raw and written tables) are written
     beside them. Returns one row per cleaned table with the rows written.
     """
-    raw = read_raw_tables(spark, raw_folder, raw_sources(names))
     cleaned = {name: CLEANERS[name][0](*(raw[source] for source in CLEANERS[name][1])) for name in names}
 
     def write(short: str) -> tuple[str, int]:
@@ -268,6 +278,22 @@ def clean_all_tables(
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
+def clean_csv_folder(spark: SparkSession, csv_folder: str, out_folder: str, *, single_line: Collection[str] = ()) -> DataFrame:
+    """Clean a folder of raw CSV exports; one row per written table with the rows read and written.
+
+    The CSV files are parsed once. A missing table or column is an error.
+    """
+    tables = csv_folder_scan(spark, csv_folder, single_line=single_line, with_order=True)
+    missing = [name for name in RAW_TABLES if name not in tables]
+    if missing:
+        raise FileNotFoundError(f"{csv_folder} lacks the tables {', '.join(missing)}")
+    raw = {name: materialize(tables[name]) for name in RAW_TABLES}
+    written = write_cleaned(spark, raw, out_folder)
+    read = [(CLEANED_NAMES[name], raw[sources[0]].count()) for name, (_, sources) in CLEANERS.items()]
+    counts = spark.createDataFrame(read, "table_name string, rows_read bigint")
+    return counts.join(written, "table_name")
+
+
 def clean_table(spark: SparkSession, raw_folder: str, out_folder: str, name: str) -> DataFrame:
     """Clean one table by short name, write it and its reports to ``out_folder``, and return it read back."""
     clean_all_tables(spark, raw_folder, out_folder, names=[name])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shopspark.operators.stats import one_row
-from shopspark.sources.folders import list_entries
+from shopspark.sources.folders import ROW_ORDER, list_entries
 from shopspark.sources.schemas import RAW_SCHEMAS_DDL
 
 # Text read as a missing value in any column.
@@ -44,13 +44,14 @@ def _with_number_types(text: DataFrame) -> DataFrame:
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True, with_order: bool = False
 ) -> DataFrame:
     """Read one CSV file (or folder of CSV parts) with a header row.
 
     ``multiline`` keeps quoted line breaks intact. It makes each file one task
     (files are still read in parallel), so for very large single files known
     to hold no line breaks inside fields, turn it off to let Spark split them.
+    ``with_order`` adds the file order of each row of a declared table.
     """
     reader = (
         spark.read.option("header", True)
@@ -72,6 +73,10 @@ def read_csv_table(
         if not is_text:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
+    if with_order:
+        # Rows of one part of a file are read in order by one task.
+        file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        cols.append(F.struct(file.alias("file"), start.alias("start"), F.monotonically_increasing_id().alias("row")).alias(ROW_ORDER))
     return text.select(*cols)
 
 
@@ -81,6 +86,7 @@ def csv_folder_scan(
     schemas: dict[str, StructType] | None = None,
     *,
     single_line: Collection[str] = (),
+    with_order: bool = False,
 ) -> dict[str, DataFrame]:
     """Load every ``*.csv`` directly inside ``folder`` as a table named by its stem.
 
@@ -96,5 +102,6 @@ def csv_folder_scan(
     if schemas:
         declared.update(schemas)
     return {
-        stem: read_csv_table(spark, path, declared.get(stem), multiline=stem not in single_line) for stem, path in entries.items()
+        stem: read_csv_table(spark, path, declared.get(stem), multiline=stem not in single_line, with_order=with_order)
+        for stem, path in entries.items()
     }
