@@ -193,3 +193,16 @@ def test_benchmark_copies_are_found(spark):
     want = {(1000 + i, i) for i in range(20)} | {(2000, 3), (2003, 4)}
     found = {(r.id, r.item_id) for r in got}
     assert len(found & want) >= 0.9 * len(want) and not found - want
+
+
+def test_copies_are_found_in_tiny_tables_and_when_they_fill_the_corpus(spark):
+    rng = np.random.default_rng(6)
+    # Made-up words.
+    text = lambda n: " ".join(f"v{int(x)}" for x in np.minimum(rng.zipf(1.3, n), 5000))
+    items = [(i, text(40)) for i in range(20)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    tiny = [(0, text(60)), (1, items[7][1]), (2, text(60))]
+    many = [(i, f"{text(10)} {items[3][1]} {text(10)}" if i % 3 == 0 else text(300)) for i in range(300)]
+    for rows, want in ((tiny, {(1, 7)}), (many, {(i, 3) for i in range(0, 300, 3)})):
+        got = decontamination.find_leaks(spark.createDataFrame(rows, "id long, text string"), benchmark).collect()
+        assert {(r.id, r.item_id) for r in got} == want
