@@ -30,6 +30,8 @@ def _key() -> Column:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: those without text or without any letter."""
     samples = sample_texts(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    if not samples:  # no labels to learn from
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), samples)
     return found.filter("lang_pred <> 'und'").select("doc.*")
 

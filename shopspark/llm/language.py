@@ -24,9 +24,9 @@ from shopspark.llm.samples import held_out, labelled_sample
 from shopspark.llm.words import slices, split_words
 from shopspark.sources.folders import read_table
 
-#: Labelled texts per language to learn from, the longest text among them in bytes,
+#: Labelled texts per language to learn from, the characters read of each from its first letter on,
 #: and the characters of distinct words, frequent ones first, that an automaton holds.
-SAMPLE_ROWS, SAMPLE_BYTES, SAMPLE_CHARACTERS = 300, 20_000, 40_000
+SAMPLE_ROWS, TEXT_CHARACTERS, SAMPLE_CHARACTERS = 300, 20_000, 40_000
 #: Words that a task remembers between slices.
 REMEMBERED = 400_000
 SLICE = 8_000_000
@@ -81,11 +81,15 @@ def _automata(samples: tuple[str, ...]) -> list[SuffixAutomaton]:
 
 
 def sample_texts(labelled: DataFrame) -> dict[str, str]:
-    """For each language of ``labelled(id, text, lang)``, its frequent words in one string."""
-    usable = labelled.filter(F.col("lang").isNotNull() & F.octet_length("text").between(1, SAMPLE_BYTES))
+    """For each language of ``labelled(id, text, lang)``, its frequent words in one string.
+
+    Texts of any length count; a long one gives the words of its beginning.
+    """
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = labelled_sample(usable.select("id", "lang").distinct(), "lang", SAMPLE_ROWS)
     words: dict[str, Counter] = {}
-    for row in usable.join(F.broadcast(chosen), ["id", "lang"]).select("lang", "text").toLocalIterator():
+    beginning = F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), F.lit(TEXT_CHARACTERS))
+    for row in usable.join(F.broadcast(chosen), ["id", "lang"]).select("lang", beginning.alias("text")).toLocalIterator():
         words.setdefault(row.lang, Counter()).update(row.text.lower().split())
     out = {}
     for lang, counts in sorted(words.items()):

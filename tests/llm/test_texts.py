@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shopspark.llm import (
     decontamination,
     language,
@@ -163,6 +164,21 @@ def test_language_of_held_out_and_odd_texts(spark, data_dir):
     assert got == {0: "und", 1: "und", 2: "und", 3: "en"}
 
 
+def test_languages_of_long_texts_are_learned(spark):
+    # Made-up books: one sentence again and again, the first after a long table of numbers.
+    rows = [(1, "12 " * 10_000 + "the cat sat on the mat " * 2000, "en"), (2, "die Katze liegt auf der Matte " * 2000, "de")]
+    samples = language.sample_texts(spark.createDataFrame(rows, "id long, text string, lang string"))
+    assert set(samples) == {"en", "de"} and all(len(x) <= language.SAMPLE_CHARACTERS for x in samples.values())
+    texts = spark.createDataFrame([(1, "the mat"), (2, "auf der Matte")], "id long, text string")
+    assert {r.id: r.lang_pred for r in language.identify_languages(texts, samples).collect()} == {1: "en", 2: "de"}
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 def test_disguised_words_are_restored():
     # Mild insults, disguised for the test.
     model = toxicity.CharacterModel(Counter({"idiot": 50, "moron": 50, "trash": 40, "thing": 300, "the": 900, "loser": 30}))
