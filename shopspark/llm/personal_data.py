@@ -31,10 +31,10 @@ EXACT = {
 }
 #: Generators of proposals, each with its pattern.
 PROPOSED = {
-    "credential": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api_?key|key)\x20?[:=]\x20?[\"']?[^\s\"',;]{6,200}+",
-    "code": r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,40}+[0-9])[A-Za-z0-9]{12,200}+(?![A-Za-z0-9])",
+    "credential": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api_?key|key)\x20?[:=]\x20?[\"']?[^\s\"',;]{6,}+",
+    "code": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+(?![A-Za-z0-9])",
     "local_phone": r"(?<![0-9+)] |[0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
-    "hidden_email": r"(?<![\w.])[\w.]{2,60}+\x20?[\[(]\x20?at\x20?[\])]\x20?[\w.]{2,60}+",
+    "hidden_email": r"(?<![\w.])[\w.]{2,}+\x20?[\[(]\x20?at\x20?[\])]\x20?[\w.]{2,}+",
 }
 KINDS = [*EXACT, *PROPOSED]
 #: Characters before a proposal that count as its context.
@@ -160,8 +160,9 @@ def find_personal_data(docs: DataFrame, judge: GBTClassificationModel, limit: fl
     """Per row of ``docs(id, text)``: counts of the exact kinds, and all spans.
 
     Returns ``id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``exact`` and
-    ``spans``; spans count characters from 0, their end is exclusive. Proposals that
-    overlap an exact span, or a likelier proposal, are dropped. Null and empty texts
+    ``spans``; spans count characters from 0, their end is exclusive. Selected
+    proposals that lie within another span are dropped; others stay whole, even if
+    an exact span, such as a card number in a long key, lies within them. Null and empty texts
     hold nothing. Ids may repeat or be null.
     """
     stages = Stages(docs.sparkSession)
@@ -177,13 +178,9 @@ def find_personal_data(docs: DataFrame, judge: GBTClassificationModel, limit: fl
     judged = judge.transform(_vectors(placed.filter(F.col("rank") >= len(EXACT)))).withColumn("p", vector_to_array("probability")[1]).filter(F.col("p") >= limit)
     columns = ["row", "p", "rank", "start", "end"]
     spans = exact.select(columns).unionByName(judged.select(columns))
-    # Spans that overlap without a gap form a run; its likeliest ones stay.
-    by_start = Window.partitionBy("row").orderBy("start", "end")
+    by_start = Window.partitionBy("row").orderBy("start", F.desc("end"), F.desc("p"), "rank")
     reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    runs = spans.withColumn("new", (F.coalesce(reach, F.lit(-1)) <= F.col("start")).cast("int"))
-    runs = runs.withColumn("run", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
-    best = F.row_number().over(Window.partitionBy("row", "run").orderBy(F.desc("p"), "start", "rank"))
-    kept = runs.withColumn("best", best).filter((F.col("best") == 1) | (F.col("p") == 2.0))
+    kept = spans.withColumn("reach", F.coalesce(reach, F.lit(-1))).filter((F.col("end") > F.col("reach")) | (F.col("p") == 2.0))
     span = F.struct("start", "rank", "end")
     summed = kept.groupBy("row").agg(
         *(F.count_if(F.col("rank") == i).alias(f"n_{kind}") for i, kind in enumerate(EXACT)),

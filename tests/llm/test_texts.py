@@ -124,6 +124,21 @@ def test_personal_data_spans(spark, data_dir):
     assert "credential" in got[9].spans and not got[0].spans
 
 
+def test_long_secrets_are_covered_whole(spark):
+    # Made-up secrets, spelled by a random generator.
+    rng = np.random.default_rng(2)
+    spell = lambda signs, n: "".join(rng.choice(list(signs), n))
+    plain, signed = "abcdefghijkmnpqrstuvwxyzABCDEFGHKLMNPQRSTUVWXYZ0123456789", "abcdefghijkmnpqrstuvwxyz0123456789._-"
+    hidden = [(intro, spell(signs, n)) for n in (30, 300, 5000) for intro, signs in (("token=", plain), ("token=", signed), ("", plain))]
+    hidden += [("", "k" * 60 + spell(plain, 300)), ("secret: ", "x4539148803436467y" + spell(plain, 300))]
+    rows = [(i, f"see {intro}{x} there") for i, (intro, x) in enumerate(hidden)]
+    judge = personal_data.fit_judge(personal_data.examples(spark))
+    for r in personal_data.find_personal_data(spark.createDataFrame(rows, "id long, text string"), *judge).collect():
+        intro, x = hidden[r.id]
+        spans = [tuple(map(int, s.split(":")[1:])) for s in r.spans.split(",") if s]
+        assert any(a <= 4 + len(intro) and b == 4 + len(intro) + len(x) for a, b in spans), (r.id, r.spans)
+
+
 def test_base_score_equals_plain_counts(spark, data_dir):
     rows = [(r.doc_id, r.text) for r in _documents(spark, data_dir)[:200]] + [(-1, None), (-2, ""), (-3, "neverseen " * 3)]
     docs = spark.createDataFrame([(i, t, not held_out(i, 10)) for i, t in rows], "id long, text string, learn boolean")
