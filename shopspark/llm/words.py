@@ -62,6 +62,26 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(coded.indices.to_numpy(), starts, coded.dictionary)
 
 
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """The number of words in each text."""
+    texts = pc.fill_null(texts, "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    if not len(texts) or offsets[0] == offsets[-1]:
+        return np.zeros(len(texts), np.int64)
+    space = _SPACE[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
+    offsets = offsets - offsets[0]
+    begins = ~space
+    begins[1:] &= space[:-1]
+    first = offsets[:-1][np.diff(offsets) > 0]
+    begins[first] = ~space[first]
+    before = np.concatenate(([0], np.cumsum(begins, dtype=np.int32)))
+    return np.diff(before[offsets]).astype(np.int64)
+
+
 def word_hashes(distinct: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     if not len(distinct):
