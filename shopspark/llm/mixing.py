@@ -21,7 +21,7 @@ from shopspark.sources.folders import read_table
 #: A word with the white space before it.
 SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 #: Documents of a source that are put in order by one task.
-BUCKET = 20_000
+BUCKET = 2_000
 SEED = 42
 
 

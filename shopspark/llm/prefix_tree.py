@@ -25,6 +25,8 @@ from shopspark.sources.folders import read_table
 
 #: Turns of one conversation that lie together, and rows that a task holds as one shard.
 BLOCK, SHARD = 4096, 400_000
+#: Nodes that may be sent to every task, since so many conversations pass them.
+COMMON = 1000
 #: Conversation ids that are joined to one piece of text before a node's list is hashed.
 ID_RANGE = 10_000
 
@@ -243,7 +245,12 @@ def prefix_tree(turns: DataFrame) -> DataFrame:
     stages = Stages(turns.sparkSession)
     steps = stages.write(_digests(turns))
     nodes = steps.groupBy("hi", "lo").agg(F.count(F.lit(1)).alias("n_convs"), F.min("conv_id").alias("owner"), F.min("ends").alias("leaf"))
-    rows = steps.join(nodes, ["hi", "lo"]).select(
+    nodes = stages.write(nodes)
+    # At most COMMON nodes have more than that share of all rows; every task gets these, the others are joined.
+    common = F.col("n_convs") * COMMON > (nodes.agg(F.sum("n_convs")).first()[0] or 0)
+    few = F.broadcast(nodes.filter(common))
+    others = steps.join(few.select("hi", "lo"), ["hi", "lo"], "left_anti").join(nodes.filter(~common), ["hi", "lo"])
+    rows = steps.join(few, ["hi", "lo"]).unionByName(others).select(
         "conv_id", "block", "depth", "hi", "lo", "up_hi", "up_lo", "ends", "owner", "n_convs",
         F.col("leaf").cast("long").alias("leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved"),
     )

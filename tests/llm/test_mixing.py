@@ -30,7 +30,7 @@ def _targets(sizes, weights, total, rounds):
     return out
 
 
-@pytest.mark.parametrize("bucket", [20_000, 3])
+@pytest.mark.parametrize("bucket", [2_000, 3])
 def test_mix_reaches_every_target(spark, monkeypatch, bucket):
     monkeypatch.setattr(mixing, "BUCKET", bucket)
     rows = [(i, "big", 10 + i % 7) for i in range(200)] + [(300 + i, "tiny", 3) for i in range(4)] + [(400 + i, None, 20) for i in range(10)]
