@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.functions.times import add_micros, to_micros, whole_days
+from shopspark.functions.times import add_micros, parse_timestamp, to_micros, whole_days
 from shopspark.operators.joins import skew_safe_left_join
 from shopspark.operators.outliers import IQR_FACTOR, fences
 from shopspark.operators.quantiles import exact_quantile_values, quantile
@@ -97,9 +97,15 @@ def exact_sum(c: Column | str) -> Column:
     return F.sum((F.col(c) if isinstance(c, str) else c).cast("decimal(28,10)"))
 
 
-def order_summary(cleaned: dict[str, DataFrame]) -> DataFrame:
-    """One row per complete order: its person, purchase time, W-row weights and child sums."""
+def order_summary(cleaned: dict[str, DataFrame], reviews_before: int | None = None) -> DataFrame:
+    """One row per complete order: its person, purchase time, W-row weights and child sums.
+
+    With ``reviews_before`` (microseconds), reviews created then or later keep their row without a score.
+    """
     t = complete_rows(cleaned)
+    if reviews_before is not None:
+        known = parse_timestamp("review_creation_date") < _ts(reviews_before)
+        t["reviews"] = t["reviews"].withColumn("review_score", F.when(known, F.col("review_score")))
     items = t["order_items"].groupBy("order_id").agg(F.count(F.lit(1)).alias("n_items"))
     pays = t["payments"].groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_pays"),
@@ -226,6 +232,23 @@ class ChurnModelInputs:
         return ChurnModelInputs(cleaned, summary, clock, persons)
 
 
+def persons_at(cleaned: dict[str, DataFrame], cutoff: int, until: int | None = None) -> ChurnModelInputs:
+    """People and their features as they were known at ``cutoff`` (microseconds).
+
+    Only purchases before it and reviews created before it count. ``is_churned`` tells
+    what happened next: 1 for those without a purchase from ``cutoff`` on (up to ``until``).
+    """
+    orders = materialize(order_summary(cleaned, reviews_before=cutoff))
+    bought = F.col("order_purchase_timestamp")
+    later = (bought >= _ts(cutoff)) if until is None else (bought >= _ts(cutoff)) & (bought < _ts(until))
+    back = orders.filter(later).select(PERSON).distinct().withColumn("_back", F.lit(0))
+    known = orders.filter(bought < _ts(cutoff))
+    clock = ChurnClock(cutoff, cutoff)
+    persons = person_features(known, clock).join(back, PERSON, "left")
+    persons = persons.withColumn("is_churned", F.coalesce("_back", F.lit(1))).drop("_back")
+    return ChurnModelInputs(cleaned, known, clock, materialize(persons))
+
+
 def attach_person_features(inputs: ChurnModelInputs, threshold: float | None) -> DataFrame:
     """Each W row's order_id, person, payment_value and high-spender flag with its person's features."""
     per_order = inputs.summary.select("order_id", PERSON)
@@ -333,38 +356,35 @@ def scale_persons(persons: DataFrame, stats: dict) -> DataFrame:
     return filled.withColumns(cols).select(PERSON, *FEATURES, "is_churned")
 
 
-def _row_key(*cols: str) -> Column:
-    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+def training_orders(inputs: ChurnModelInputs, stats: dict) -> DataFrame:
+    """Orders of people inside the fences: order_id, person, scaled features, label and W rows (``w_rows``)."""
+    scaled = scale_persons(inputs.persons, stats)
+    per_order = inputs.summary.select("order_id", PERSON, "w_rows").filter(F.col(PERSON).isNotNull())
+    return skew_safe_left_join(per_order, scaled, PERSON).filter(F.col("is_churned").isNotNull())
 
 
 def scaled_rows(inputs: ChurnModelInputs, stats: dict) -> DataFrame:
-    """One row per W row of a person inside the fences: person, order, scaled features, label, row key."""
-    scaled = scale_persons(inputs.persons, stats)
-    per_order = inputs.summary.select("order_id", PERSON).filter(F.col(PERSON).isNotNull())
-    kept = skew_safe_left_join(per_order, scaled, PERSON).filter(F.col("is_churned").isNotNull())
-    t = complete_rows(inputs.cleaned)
-    rows = _fan_out(kept, t, lines=["order_item_id"], payments=["payment_sequential"], reviews=["review_id"])
-    return rows.select(
-        PERSON, "order_id", *FEATURES, "is_churned",
-        _row_key("order_id", "order_item_id", "payment_sequential", "review_id").alias(ROW_KEY),
-    )
+    """One row per W row of a person inside the fences: person, order, scaled features and label."""
+    orders = training_orders(inputs, stats)
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), "w_rows"))
+    return orders.withColumn("_copy", copies).select(PERSON, "order_id", *FEATURES, "is_churned")
 
 
-def balance_classes(scaled: DataFrame, seed: int = SEED) -> DataFrame:
-    """Every class-1 row once plus exactly as many class-0 rows drawn with replacement.
+def balance_classes(orders: DataFrame, seed: int = SEED) -> DataFrame:
+    """Every class-1 W row once plus exactly as many class-0 rows drawn with replacement.
 
+    ``orders`` are those of :func:`training_orders`. All W rows of an order are alike,
+    so orders are drawn by their number of W rows, and only rows of the result are made.
     Class 0 is always the side drawn. No class-1 rows gives an empty result;
-    class-1 rows with an empty class-0 pool is an error. Keeps ``_row_key``,
-    unique per output row, for the later split.
+    class-1 rows with an empty class-0 pool is an error. ``_row_key`` is unique per
+    output row, for the later split; the rows depend on data and seed only.
     """
-    cols = [*FEATURES, "is_churned", ROW_KEY]
-    rows = materialize(scaled.select(*cols))
-    positives = rows.filter(F.col("is_churned") == 1)
-    n1 = positives.count()
-    pool = rows.filter(F.col("is_churned") == 0)
-    if n1 == 0:
-        return rows.filter(F.lit(False))
-    drawn = draw_with_replacement(pool, n1, seed, [ROW_KEY]).select(
-        *FEATURES, "is_churned", F.concat(F.lit("draw|"), F.col("_draw").cast("string")).alias(ROW_KEY)
+    orders = materialize(orders.select("order_id", "w_rows", *FEATURES, "is_churned"))
+    churned = orders.filter(F.col("is_churned") == 1)
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), "w_rows"))
+    positives = churned.withColumn("_copy", copies).select(
+        *FEATURES, "is_churned", F.concat_ws("|", "order_id", "_copy").alias(ROW_KEY)
     )
-    return positives.select(*cols).unionByName(drawn)
+    n1 = one_row(churned.agg(F.sum("w_rows").alias("n")))["n"] or 0
+    drawn = draw_with_replacement(orders.filter(F.col("is_churned") == 0), n1, seed, ["order_id"], "w_rows")
+    return positives.unionByName(drawn.select(*FEATURES, "is_churned", F.concat(F.lit("draw|"), "_draw").alias(ROW_KEY)))

@@ -17,7 +17,7 @@ from shopspark.functions.times import parse_timestamp
 from shopspark.operators import dedup, impute, outliers, quality, scale
 from shopspark.plans import cleaning, features, metrics, model, workspace
 from shopspark.plans.workspace import cleaned_folder
-from shopspark.session import job_dir
+from shopspark.session import job_dir, materialize
 from shopspark.sources.folders import folder_summary, parquet_folder_scan, read_table, table_path
 from shopspark.sources.schemas import RAW_TABLES, raw_schema
 from shopspark.sources.sinks import parquet_sink as write_and_read
@@ -397,7 +397,7 @@ def feature_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
 def scaled_feature_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Wide rows of people inside the fences with filled, standardised features."""
     inputs, stats = _fitted(spark, folder)
-    return features.scaled_rows(inputs, stats).drop(features.ROW_KEY)
+    return features.scaled_rows(inputs, stats)
 
 
 def select_features_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,14 +407,14 @@ def select_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_all_job(spark: SparkSession, folder: str) -> DataFrame:
     """Churned scaled rows followed by the others, repeats kept."""
-    rows = select_features_job(spark, folder)
+    rows = materialize(select_features_job(spark, folder))
     return rows.filter(F.col("is_churned") == 1).unionByName(rows.filter(F.col("is_churned") == 0))
 
 
 def training_rows(spark: SparkSession, folder: str, seed: int = features.SEED) -> DataFrame:
     """The balanced training set with its hidden per-row key."""
     inputs, stats = _fitted(spark, folder)
-    return features.balance_classes(features.scaled_rows(inputs, stats), seed)
+    return features.balance_classes(features.training_orders(inputs, stats), seed)
 
 
 def churn_training_set_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,28 +463,18 @@ def class_weight_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _train(spark, folder):
     """Train on the folder's data, save the model with its statistics, and return it."""
-    inputs, stats = _fitted(spark, folder)
-    rows = features.balance_classes(features.scaled_rows(inputs, stats))
-    fitted, split, report = model.train_churn_model(rows, stats)
     target = workspace.model_folder(spark, folder)
-    model.save_model(fitted, target)
-    spark.createDataFrame(
-        [(r, float(v)) for r, v in enumerate(fitted.losses, start=1)], "round int, loss double"
-    ).write.mode("overwrite").parquet(f"{target}/losses")
+    trained = model.train_and_save(_inputs(spark, folder), target)
     workspace.mark_saved_model(spark, target)
-    return fitted, split, report
+    return trained
 
 
 def _trained(spark, folder):
-    """The saved model of this input (trained now if there is none) and its held-out loss curve."""
+    """The saved model of this input, trained now if there is none."""
     target = workspace.model_folder(spark, folder)
     if not workspace.has_saved_model(spark, target):
         _train(spark, folder)
-    fitted = model.load_model(spark, target)
-    curve = spark.read.parquet(f"{target}/losses").orderBy("round").collect()
-    fitted.losses = [r["loss"] for r in curve]
-    fitted.last_round = len(fitted.losses)
-    return fitted
+    return model.load_model(spark, target)
 
 
 def train_churn_model_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -502,14 +492,11 @@ def early_stopping_job(spark: SparkSession, folder: str) -> DataFrame:
     return model.loss_curve(spark, _trained(spark, folder))
 
 
-def _test_rows(spark, folder):
-    return _split(spark, folder).filter(F.col("is_test"))
-
-
 def predict_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Churn probability and prediction for each held-out row."""
+    """Churn probability and prediction for each row held out when the saved model was trained."""
     fitted = _trained(spark, folder)
-    return model.predict(fitted, _test_rows(spark, folder)).select("is_churned", "probability", "prediction")
+    rows = read_table(spark, workspace.model_folder(spark, folder), model.HELD_OUT)
+    return model.predict(fitted, rows).select("is_churned", "probability", "prediction")
 
 
 def model_persist_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -576,7 +563,7 @@ def customer_last_order_stream_job(spark: SparkSession, folder: str) -> DataFram
     from shopspark.streaming import cleaning as stream
 
     out, ck = _stream_paths(spark, "person-orders-stream", folder)
-    customers = clean_customers_job(spark, folder)
+    customers = cleaning.clean_table(spark, folder, job_dir(spark, "person-orders-customers", folder), "customers")
     return stream.customer_last_order_stream(spark, table_path(folder, "shop_orders"), customers, out, ck)
 
 

@@ -16,6 +16,8 @@ CHECKED = [
     "duplicate_report", "iqr_outlier_report", "iqr_filter", "median_impute", "standard_scale",
     "status_delivery_medians", "group_median_fill", "title_case", "upper_case", "dedup_by_key",
     "untranslated_categories", "fill_from_column", "feature_statistics", "classification_report",
+    "table_profile", "data_quality_report", "outlier_report_all_tables", "split_by_label", "scaled_feature_matrix",
+    "select_features", "union_all",
 ]
 
 

@@ -103,7 +103,7 @@ def test_small_case_statistics_and_training_set(small_case):
     for c in features.FEATURES:
         m, s = scaled.agg(F.avg(c), F.stddev_pop(c)).first()
         assert m == pytest.approx(0.0, abs=1e-9) and s == pytest.approx(1.0)
-    balanced = features.balance_classes(scaled)
+    balanced = features.balance_classes(features.training_orders(inputs, stats))
     assert balanced.count() == 4
     assert balanced.filter("is_churned = 0").count() == 2
     split = model.split_train_test(balanced)

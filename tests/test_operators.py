@@ -110,6 +110,14 @@ def test_draw_with_replacement(spark):
         sampling.draw_with_replacement(empty, 3, 42, ["_row_key"])
 
 
+def test_draws_follow_the_weights(spark):
+    pool = spark.createDataFrame([("a", 0), ("b", 1), ("c", 3), ("d", 996)], "k string, w int")
+    drawn = sampling.draw_with_replacement(pool, 10_000, 7, ["k"], "w")
+    counts = {r["k"]: r["count"] for r in drawn.groupBy("k").count().collect()}
+    assert sum(counts.values()) == 10_000 and drawn.select("_draw").distinct().count() == 10_000
+    assert "a" not in counts and counts["b"] < counts["c"] < 100 and counts["d"] > 9_800
+
+
 def test_skew_safe_join_matches_plain_join(spark):
     from shopspark.operators.joins import skew_safe_left_join
 
