@@ -10,13 +10,12 @@ parsed once and texts add up their words.
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,12 +23,12 @@ from shopspark.llm.samples import held_out, labelled_sample
 from shopspark.llm.words import slices, split_words
 from shopspark.sources.folders import read_table
 
-#: Labelled texts per language to learn from, the characters read of each from its first letter on,
-#: and the characters of distinct words, frequent ones first, that an automaton holds.
-SAMPLE_ROWS, TEXT_CHARACTERS, SAMPLE_CHARACTERS = 300, 20_000, 40_000
+#: Labelled texts per language to learn from, and the characters of distinct words, frequent
+#: ones first, that an automaton holds.
+SAMPLE_ROWS, SAMPLE_CHARACTERS = 300, 40_000
 #: Words that a task remembers between slices.
-REMEMBERED = 400_000
-SLICE = 8_000_000
+REMEMBERED = 200_000
+SLICE = 6_000_000
 
 
 class SuffixAutomaton:
@@ -81,24 +80,19 @@ def _automata(samples: tuple[str, ...]) -> list[SuffixAutomaton]:
 
 
 def sample_texts(labelled: DataFrame) -> dict[str, str]:
-    """For each language of ``labelled(id, text, lang)``, its frequent words in one string.
+    """For each language of ``labelled(id, text, lang)``, the frequent words of its sampled texts in one string.
 
-    Texts of any length count; a long one gives the words of its beginning.
+    The sampled texts are read whole; Spark counts their words.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = labelled_sample(usable.select("id", "lang").distinct(), "lang", SAMPLE_ROWS)
-    words: dict[str, Counter] = {}
-    beginning = F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), F.lit(TEXT_CHARACTERS))
-    for row in usable.join(F.broadcast(chosen), ["id", "lang"]).select("lang", beginning.alias("text")).toLocalIterator():
-        words.setdefault(row.lang, Counter()).update(row.text.lower().split())
-    out = {}
-    for lang, counts in sorted(words.items()):
-        text = " "
-        for word, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0])):
-            if len(text) + len(word) < SAMPLE_CHARACTERS and any(map(str.isalpha, word)):
-                text += word + " "
-        if len(text) > 1:
-            out[lang] = text
+    words = usable.join(F.broadcast(chosen), ["id", "lang"]).select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
+    counts = words.filter(F.col("word").rlike(r"\p{L}")).groupBy("lang", "word").count()
+    frequent = Window.partitionBy("lang").orderBy(F.col("count").desc(), "word")
+    counts = counts.withColumn("end", F.sum(F.length("word") + 1).over(frequent)).filter(F.col("end") < SAMPLE_CHARACTERS)
+    out: dict[str, str] = {}
+    for row in counts.orderBy("lang", F.col("count").desc(), "word").select("lang", "word").collect():
+        out[row.lang] = out.get(row.lang, " ") + row.word + " "
     return out
 
 
@@ -132,25 +126,37 @@ def _parse(samples: dict[str, str]):
                 share = 1 / np.exp2(np.maximum(total.min(axis=1, keepdims=True) - total, -500)).sum(axis=1)
             else:
                 best, share, letters = np.zeros(len(sizes), int), np.zeros(len(sizes)), letters & False
+            needed = np.zeros(len(sizes))
+            if langs and len(words.ids):
+                # Numbers and codes are alike in all languages, so only words without digits count.
+                plain = pc.match_substring_regex(words.distinct, r"^\PN*\pL\PN*$").to_numpy(zero_copy_only=False)
+                size = np.where(plain, pc.utf8_length(words.distinct).to_numpy() + 1, 0)
+                first = words.starts[:-1][sizes > 0]
+                cost = costs[words.ids, np.repeat(best, sizes)] * plain[words.ids]
+                needed[sizes > 0] = np.add.reduceat(cost, first, dtype=np.float64) / np.maximum(np.add.reduceat(size[words.ids], first), 1)
             found = [langs[b] if x else "und" for b, x in zip(best, letters, strict=True)]
             rest = [piece[c] for c in piece.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*rest, pa.array(found, pa.string()), pa.array(np.where(letters, share, 0.0))],
-                names=[*(c for c in piece.schema.names if c != "text"), "lang_pred", "score"],
+                [*rest, pa.array(found, pa.string()), pa.array(np.where(letters, share, 0.0)), pa.array(needed)],
+                names=[*(c for c in piece.schema.names if c != "text"), "lang_pred", "score", "phrases"],
             )
 
     return run
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """Replace ``text`` by ``lang_pred`` and ``score``, the winner's share of probability.
+    """Replace ``text`` by ``lang_pred``, ``score`` and ``phrases``.
+
+    ``score`` is the winner's share of probability; ``phrases`` are those per character that the
+    winner's sample needs for words without digits: under a half in its own language, about one
+    for letters that it lacks.
 
     Texts that are null or hold no letter are ``und`` with score 0, as is every
     text if there are no samples. Other columns pass, but for those with the new
     names; ties go to the language first in order.
     """
-    rest = [f for f in docs.schema if f.name not in ("text", "lang_pred", "score")]
-    schema = T.StructType([*rest, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    rest = [f for f in docs.schema if f.name not in ("text", "lang_pred", "score", "phrases")]
+    schema = T.StructType([*rest, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("phrases", T.DoubleType())])
     return docs.select(*(f"`{f.name}`" for f in rest), "text").mapInArrow(_parse(samples), schema)
 
 

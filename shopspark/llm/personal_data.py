@@ -4,7 +4,7 @@ Exact patterns with checks (number ranges, the Luhn digit) find e-mail addresses
 IP addresses, card and phone numbers; these always count. Generators with high
 recall propose further spans, which may overlap: credentials after a name such as
 ``password=``, long codes, phone numbers without a country code, disguised e-mail
-addresses. Boosted trees judge each proposal by its format and the words before
+addresses, bank account and social security numbers, IPv6 addresses. Boosted trees judge each proposal by its format and the words before
 it, and a threshold set on examples apart from training selects what to redact.
 
 Patterns start at the beginning of a run of matching characters and give nothing
@@ -35,6 +35,10 @@ PROPOSED = {
     "code": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+(?![A-Za-z0-9])",
     "local_phone": r"(?<![0-9+)] |[0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
     "hidden_email": r"(?<![\w.])[\w.]{2,}+\x20?[\[(]\x20?at\x20?[\])]\x20?[\w.]{2,}+",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
+    "social_security": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    "ipv6": r"(?<![0-9A-Za-z:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}+(?::[0-9A-Fa-f]{1,4}){1,6}+)(?![0-9A-Za-z:])",
+    "national_phone": r"(?<![0-9A-Za-z+/.-])\(?0[0-9]{1,4}\)?[\x20/-][0-9]{2,8}(?:[\x20-][0-9]{2,4}){0,4}+(?![0-9A-Za-z])",
 }
 KINDS = [*EXACT, *PROPOSED]
 #: Characters before a proposal that count as its context.
@@ -43,7 +47,7 @@ CONTEXT = 24
 FALSE_SHARE = 0.002
 EXAMPLES = 6000
 
-FEATURES = ["length", "digits", "upper", "lower", "switches", "signs", "named", "introduced", "at"]
+FEATURES = ["length", "digits", "upper", "lower", "switches", "signs", "named", "introduced", "at", "account"]
 
 
 def _digits(value: Column) -> Column:
@@ -105,6 +109,7 @@ def _described(spans: DataFrame) -> DataFrame:
             "signs": share(r"[^A-Za-z0-9\s]"),
             "named": v.rlike("(?i)^(password|passwd|pwd|secret|token|api_?key|key)").cast("double"),
             "introduced": F.col("before").rlike(r"(?i)(call|phone|tel|mobile|mail|contact|card|account|login|user|id|key|token|secret)\S*\W*$").cast("double"),
+            "account": v.rlike(r"^[A-Z]{2}[0-9]{2}[\x20A-Z0-9]{11,}$").cast("double"),
             "at": v.rlike(r"(?i)[\[(]\s?at\s?[\])]|@").cast("double"),
         }
     )
@@ -115,24 +120,34 @@ def examples(spark: SparkSession) -> DataFrame:
     rows = spark.range(EXAMPLES).select("id", F.md5(F.col("id").cast("string")).alias("h"), F.pmod(F.xxhash64("id"), F.lit(10**10)).cast("string").alias("d"))
     pad = F.lpad("d", 10, "7")
     cut = lambda a, b: F.substring("h", a, b)
+    digits = lambda a, b: F.substring(pad, a, b)
+    joined = lambda *parts: F.concat(*(F.lit(x) if isinstance(x, str) else x for x in parts))
     word = F.translate(cut(1, 14), "0123456789", "aeioulnrst")
     size = 12 + F.col("id") % 21
     code = F.substring("h", F.lit(1), size.cast("int"))
-    phone = F.concat(F.substring(pad, 1, 3), F.lit("-"), F.substring(pad, 4, 3), F.lit("-"), F.substring(pad, 7, 4))
+    phone = joined(digits(1, 3), "-", digits(4, 3), "-", digits(7, 4))
+    chosen = joined(F.substring(word, 1, 6), digits(1, 4))  # a password as people choose them
     private = [
-        F.concat(F.lit("password="), code), F.concat(F.lit('token = "'), code), F.concat(F.lit("api_key: "), code), F.upper(F.translate(code, "0123456", "ghkmnpq")), code,
-        phone, F.concat(F.lit("("), F.substring(pad, 1, 3), F.lit(") "), F.substring(phone, 5, 8)),
-        F.concat(F.substring(word, 1, 6), F.lit(" [at] "), F.substring(word, 7, 6), F.lit(".com")),
+        joined("password=", code), joined('token = "', code), joined("api_key: ", code), F.upper(F.translate(code, "0123456", "ghkmnpq")), code,
+        joined("password=", chosen), joined("pwd: ", chosen), joined("secret=", F.initcap(cut(1, 11))), phone, joined("(", digits(1, 3), ") ", F.substring(phone, 5, 8)),
+        joined(F.substring(word, 1, 6), " [at] ", F.substring(word, 7, 6), ".com"),
+        joined("DE", digits(1, 2), " ", digits(1, 4), " ", digits(5, 4), " ", digits(3, 4), " ", digits(2, 4), " ", digits(9, 2)),
+        joined("FR", digits(1, 10), digits(2, 8), F.upper(F.substring(word, 1, 1)), digits(4, 6)),
+        joined("GB", digits(1, 2), F.upper(F.substring(word, 1, 4)), digits(1, 10), digits(3, 4)),
+        joined(digits(1, 3), "-", digits(4, 2), "-", digits(6, 4)), joined("2001:db8:", cut(1, 4), ":", cut(5, 4), "::", cut(9, 4)),
+        joined("0", digits(1, 3), " ", digits(4, 7)), joined("06 ", digits(1, 2), " ", digits(3, 2), " ", digits(5, 2), " ", digits(7, 2)), joined("030/", digits(1, 8)),
     ]
     harmless = [
-        F.concat(F.lit("key: "), word), F.concat(F.lit("secret: "), word), F.concat(F.lit("token: "), F.substring(word, 1, 7)),
-        F.concat(word, F.lit("2")), F.concat(F.initcap(word), F.lit("2024")), F.concat(F.substring(word, 1, 9), F.substring("d", 1, 3)),
-        F.concat(F.substring(word, 1, 6), F.lit(" (at) "), F.substring(word, 7, 3)), F.concat(F.lit("Version"), F.substring("d", 1, 6)),
+        joined("key: ", word), joined("secret: ", word), joined("token: ", F.substring(word, 1, 7)), joined("password: ", F.substring(word, 1, 9)),
+        joined(word, "2"), joined(F.initcap(word), "2024"), joined(F.substring(word, 1, 9), F.substring("d", 1, 3)),
+        joined(F.substring(word, 1, 6), " (at) ", F.substring(word, 7, 3)), joined("Version", F.substring("d", 1, 6)),
+        joined("0", digits(1, 1), " ", digits(2, 2)), joined("0", digits(1, 1), "-", digits(2, 2)), joined("0", digits(1, 1), "/", digits(2, 2), " ", digits(4, 2)),
     ]
-    before = F.element_at(F.array(*map(F.lit, ["call ", "the ", "login ", "of ", "and ", "on "])), (F.col("id") % 6 + 1).cast("int"))
-    pick = (F.floor(F.col("id") / 2) % 8 + 1).cast("int")
+    # What stands before says little for itself: both classes are introduced alike.
+    chance = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int") + 1
+    before = F.element_at(F.array(*map(F.lit, ["call ", "the ", "login ", "of ", "contact: ", "on "])), chance(6, 1))
     label = F.col("id") % 2
-    value = F.when(label == 1, F.element_at(F.array(*private), pick)).otherwise(F.element_at(F.array(*harmless), pick))
+    value = F.when(label == 1, F.element_at(F.array(*private), chance(len(private), 2))).otherwise(F.element_at(F.array(*harmless), chance(len(harmless), 2)))
     return rows.select("id", before.alias("before"), value.alias("value"), label.cast("double").alias("label"))
 
 

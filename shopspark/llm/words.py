@@ -47,6 +47,8 @@ def slices(
             stop = min(max(stop, start + 1), start + SLICE_ROWS)
             yield batch.slice(start, stop - start)
             start = stop
+            # Arrow keeps freed memory for itself, which adds up over the workers of an executor.
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool = True) -> Words:

@@ -1,5 +1,6 @@
 """Operators on whole texts: exact results on odd rows, round trips, accuracy on held-out rows."""
 
+import itertools
 import math
 import os
 import re
@@ -8,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -74,6 +76,31 @@ def test_repeated_windows_keep_their_first_occurrence(spark):
     assert got[3] == ("a\nb", 0) and got[4] == (None, 0) and got[5] == ("", 0) and got[8] == ("a\nb\nx\nc\nd", 0)
 
 
+def _without_repeats(rows):
+    """The same rule in plain loops: windows of three lines, or fewer with fifty words or a whole text."""
+    seen, out = {}, {}
+    for i, text in sorted(rows):
+        if text.strip(" "):
+            lines = [x.strip(" ") for x in text.split("\n")]
+            n = [x.count(" ") + 1 for x in lines] + [0, 0]
+            for at in range(len(lines)):
+                size = 1 if n[at] >= 50 else 2 if n[at] + n[at + 1] >= 50 and at + 1 < len(lines) else min(3, len(lines))
+                if at + size <= len(lines) and seen.setdefault(tuple(lines[at : at + size]), (i, at)) != (i, at):
+                    out.setdefault(i, set()).update(range(at, at + size))
+    return {i: "\n".join(x for k, x in enumerate(text.split("\n")) if k not in out.get(i, ())) for i, text in rows}
+
+
+def test_line_removal_equals_plain_loops(spark):
+    rng = np.random.default_rng(8)
+    # Made-up lines: short ones, and some that are a whole passage.
+    lines = [" ".join(f"w{int(x)}" for x in rng.integers(0, 900, n)) for n in (4, 9, 30, 28, 55, 70) * 5]
+    rows = [(i, "\n".join(lines[int(k)] for k in rng.integers(0, 30, rng.integers(1, 9)))) for i in range(120)]
+    rows += [(200, "one short text"), (201, "one short text"), (202, "one short text more"), (203, " "), (204, " ")]
+    got = {r.id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "id long, text string")).collect()}
+    assert got == _without_repeats(rows)
+    assert got[201] == "" and got[202] == "one short text more"
+
+
 def test_packing_is_a_round_trip(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
@@ -124,6 +151,20 @@ def test_personal_data_spans(spark, data_dir):
     assert "credential" in got[9].spans and not got[0].spans
 
 
+def test_added_spans_cover_private_data_and_leave_the_rest(spark):
+    # Numbers, names and passwords are made up for the test.
+    private = ["call 212-555-0123", "contact: 212-555-0123", "the 212-555-0123", "password=hunter2000", "login with pwd: sunny4417", "IBAN GB29 NWBK 6016 1331 9268 19",
+               "pay to FR1420041010050500013M02606", "my number is 078-05-1120", "host 2001:db8:85a3::8a2e:370:7334", "ring 0171 2345678 now", "tel 01 44 55 66 77",
+               "write to jane.doe [at] mail.org", "api_key: a8f3k2m9x7q1z5", "(415) 555-2671 is hers", "secret=Tr0ub4dor99"]
+    harmless = ["the key: something else", "in the year 2024 we", "at 12:30:45 sharp", "from 1999-2003 on", "chapter 04 12", "token: beautiful", "room 101, floor 3", "ratio 3:4", "Windows2000 and later"]
+    rows = list(enumerate(private + harmless))
+    judge = personal_data.fit_judge(personal_data.examples(spark))
+    got = {r.id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "id long, text string"), *judge).collect()}
+    missed = [text for i, text in rows[: len(private)] if not got[i]]
+    assert len(missed) <= 0.1 * len(private) and not set(missed) & set(private[:4]), missed
+    assert not [text for i, text in rows[len(private) :] if got[i]]
+
+
 def test_long_secrets_are_covered_whole(spark):
     # Made-up secrets, spelled by a random generator.
     rng = np.random.default_rng(2)
@@ -151,11 +192,64 @@ def test_base_score_equals_plain_counts(spark, data_dir):
     assert np.allclose([x[3] for x in got], [x[3] for x in want])
 
 
-def test_tree_scores_unseen_texts_better_than_its_base(spark, data_dir):
+def test_probabilities_of_all_texts_add_up_to_one(spark):
+    names = ["".join(x) for n in range(1, 9) for x in itertools.product("ab", repeat=n)]
+    learn = [(-i, "a b ab ba b abba", True) for i in range(1, 6)]
+    rows = learn + [(i, x, False) for i, x in enumerate(["", *names, "c", "a" * 5000])]
+    rows += [(10_000 + i, f"{x} {y}", False) for i, (x, y) in enumerate(itertools.product(names[:60], repeat=2))]
+    scored = suffix_tree_lm.score_texts(spark.createDataFrame(rows, "id long, text string, learn boolean")).filter("id >= 0").collect()
+    assert 0.05 < sum(10**r.score for r in scored) <= 1
+    assert all(np.isfinite(r.score) and r.score < 0 for r in scored)
+
+
+def test_tree_makes_unseen_texts_likelier(spark, data_dir, monkeypatch):
     folder = os.path.join(data_dir, "sf0.01")
-    rows = [r for r in suffix_tree_lm.document_log_probability(spark, folder).collect() if r.held_out]
-    assert rows and sum(r.score for r in rows) > sum(r.base_score for r in rows)
-    assert all(r.score < 0 for r in rows)
+    total = lambda: sum(r.score for r in suffix_tree_lm.document_log_probability(spark, folder).collect() if r.held_out)
+    tree = total()
+    monkeypatch.setattr(suffix_tree_lm, "GAIN", float("inf"))  # no context passes the test, single characters are left
+    assert tree > 0.97 * total()
+
+
+def _spelled(counts, word):
+    """The tree of ``suffix_tree_lm`` in plain loops: log10 probability of a word's characters."""
+    follow = {}
+    for w in counts:
+        for i, c in enumerate(w + "\n"):
+            for n in range(min(suffix_tree_lm.DEPTH, i + 1) + 1):
+                own = follow.setdefault(("\n" + w)[i + 1 - n : i + 1], Counter())
+                own[c] += 1
+    characters = sum(follow[""].values())
+    least = max(2, characters * suffix_tree_lm.SHARE)
+    kept = {"": follow[""]}
+    for context, own in follow.items():
+        if context and sum(own.values()) >= least:
+            shorter, total = follow[context[1:]], sum(own.values())
+            gain = sum(n * np.log(n / total / (shorter[c] / sum(shorter.values()))) for c, n in own.items() if n >= least)
+            if gain >= suffix_tree_lm.GAIN and any(n >= least for n in own.values()):
+                kept[context] = own
+    out = 0.0
+    for i, c in enumerate(word + "\n"):
+        p = 1 / 0x110000
+        for n in range(min(suffix_tree_lm.DEPTH, i + 1) + 1):
+            own = kept.get(("\n" + word)[i + 1 - n : i + 1])
+            if own:
+                seen = own[c] if own[c] >= least else 0
+                p = (seen + suffix_tree_lm.WEIGHT * p) / (sum(own.values()) + suffix_tree_lm.WEIGHT)
+        out += np.log10(p)
+    return out
+
+
+def test_unseen_words_are_spelled_as_by_plain_loops(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "GAIN", 3.0)
+    rng = np.random.default_rng(3)
+    # Made-up words of syllables.
+    names = sorted({"".join(rng.choice(["ka", "to", "mi", "ren", "os"], rng.integers(1, 5))) for _ in range(150)})
+    unseen = ["katox", "remi", "osososos", "zz", "mitokarenka"]
+    unseen = [w for w in unseen if w not in names]
+    rows = [(0, " ".join(names), True)] + [(1 + i, w, False) for i, w in enumerate(unseen)]
+    got = {r.id: r.score for r in suffix_tree_lm.score_texts(spark.createDataFrame(rows, "id long, text string, learn boolean")).collect()}
+    want = [_spelled(names, w) for w in unseen]
+    assert np.allclose(np.diff([got[1 + i] for i in range(len(unseen))]), np.diff(want), atol=1e-4)
 
 
 def test_suffix_automaton_parses_into_longest_pieces():
@@ -194,6 +288,13 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
 
 
+def test_texts_in_unknown_scripts_go(spark):
+    rows = [(i, "the cat sat on the mat and looked at the moon", "en") for i in range(5)]
+    rows += [(10, "кошка сидела на ковре", None), (11, "the moon 12 99 1234567890123", None), (12, "a cat sat", None), (13, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2, 3, 4, 11, 12}
+
+
 def test_disguised_words_are_restored():
     # Mild insults, disguised for the test.
     model = toxicity.CharacterModel(Counter({"idiot": 50, "moron": 50, "trash": 40, "thing": 300, "the": 900, "loser": 30}))
@@ -203,6 +304,15 @@ def test_disguised_words_are_restored():
     assert (0, "idiot") in [(row, word.rstrip("!")) for row, word in extra]
 
 
+def test_spelled_out_runs_may_hold_several_words():
+    # Mild insults, disguised for the test.
+    model = toxicity.CharacterModel(Counter({"a": 500, "you": 400, "idiot": 50, "moron": 50, "what": 200, "the": 900, "and": 600}))
+    texts = pa.array(["what a m o r o n", "y o u i d i o t", "an i" + "d" * 90 + "iot", "m" + ".-" * 30 + "oron"])
+    words, extra = toxicity.restored(texts, model)
+    assert {(0, "moron"), (1, "idiot")} <= set(extra)
+    assert {"idiot", "moron"} <= set(words.distinct.to_pylist())
+
+
 def test_toxicity_of_held_out_texts(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     truth = {r.doc_id: r.toxic for r in spark.read.parquet(os.path.join(folder, "labels.parquet")).collect()}
@@ -226,6 +336,31 @@ def test_benchmark_copies_are_found(spark):
     assert len(found & want) >= 0.9 * len(want) and not found - want
 
 
+@pytest.mark.parametrize("changed,kept", [(0.15, 4), (0.25, 4), (0.35, 4), (0.35, 8)])
+def test_reworded_items_are_found(spark, changed, kept):
+    rng = np.random.default_rng(9)
+    # Made-up words; common ones appear everywhere.
+    words = lambda n: [f"v{int(x)}" for x in np.minimum(rng.zipf(1.3, n), 5000)]
+    items = [words(40) for _ in range(40)]
+    rows = [(i, " ".join(words(300))) for i in range(300)]
+    for i, item in enumerate(items):
+        new = list(item)
+        for k in rng.choice(40 - kept, round(changed * 40), replace=False):
+            new[k] = f"n{int(rng.integers(10**6))}"
+        rows.append((1000 + i, " ".join(words(60) + new + words(80))))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.id, r.item_id) for r in decontamination.find_leaks(spark.createDataFrame(rows, "id long, text string"), benchmark).collect()}
+    want = {(1000 + i, i) for i in range(40)}
+    assert len(found & want) >= 36 and not found - want
+
+
+def test_short_items_must_stand_as_they_are(spark):
+    items = [(1, "Who was there?"), (2, "what is the name of it"), (3, "why")]
+    rows = [(1, "he asked who was there and left"), (2, "what a day; the old name is of no use, it said"), (3, "it is the name"), (4, "who, was there")]
+    got = decontamination.find_leaks(spark.createDataFrame(rows, "id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.id, r.item_id) for r in got} == {(1, 1), (4, 1)}
+
+
 def test_copies_are_found_in_tiny_tables_and_when_they_fill_the_corpus(spark):
     rng = np.random.default_rng(6)
     # Made-up words.
