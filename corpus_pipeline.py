@@ -22,18 +22,26 @@ from shopspark.session import materialize
 from shopspark.sources.folders import read_table
 
 
+#: Phrases per character from which on a text is in no known language; known ones take under a half.
+UNKNOWN = 0.9
+
+
 def _key() -> Column:
     """Tells rows apart by id and text, so that missing and repeated ids need no care."""
     return F.xxhash64("doc_id", "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those without text or without any letter."""
+    """Drop documents in no language that the labelled ones have, such as those in another script.
+
+    A text goes if it is null or has no letter, or if nearly every character of its words
+    is one that the labelled texts lack or never have next to the others. Without labels every text with letters stays.
+    """
     samples = sample_texts(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
-    if not samples:  # no labels to learn from
+    if not samples:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), samples)
-    return found.filter("lang_pred <> 'und'").select("doc.*")
+    return found.filter((F.col("lang_pred") != "und") & (F.col("phrases") < UNKNOWN)).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
