@@ -27,8 +27,8 @@ from shopspark.sources.folders import read_table
 #: ones first, that an automaton holds.
 SAMPLE_ROWS, SAMPLE_CHARACTERS = 300, 40_000
 #: Words that a task remembers between slices.
-REMEMBERED = 200_000
-SLICE = 6_000_000
+REMEMBERED = 120_000
+SLICE = 3_000_000
 
 
 class SuffixAutomaton:
@@ -96,7 +96,7 @@ def sample_texts(labelled: DataFrame) -> dict[str, str]:
     return out
 
 
-def _parse(samples: dict[str, str]):
+def _parse(samples: dict[str, str], keep_text: bool):
     langs = list(samples)
     bits = np.array([np.log2(len(x)) for x in samples.values()])
 
@@ -135,17 +135,17 @@ def _parse(samples: dict[str, str]):
                 cost = costs[words.ids, np.repeat(best, sizes)] * plain[words.ids]
                 needed[sizes > 0] = np.add.reduceat(cost, first, dtype=np.float64) / np.maximum(np.add.reduceat(size[words.ids], first), 1)
             found = [langs[b] if x else "und" for b, x in zip(best, letters, strict=True)]
-            rest = [piece[c] for c in piece.schema.names if c != "text"]
+            names = [c for c in piece.schema.names if keep_text or c != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*rest, pa.array(found, pa.string()), pa.array(np.where(letters, share, 0.0)), pa.array(needed)],
-                names=[*(c for c in piece.schema.names if c != "text"), "lang_pred", "score", "phrases"],
+                [*(piece[c] for c in names), pa.array(found, pa.string()), pa.array(np.where(letters, share, 0.0)), pa.array(needed)],
+                names=[*names, "lang_pred", "score", "phrases"],
             )
 
     return run
 
 
-def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """Replace ``text`` by ``lang_pred``, ``score`` and ``phrases``.
+def identify_languages(docs: DataFrame, samples: dict[str, str], keep_text: bool = False) -> DataFrame:
+    """Replace ``text`` (or, with ``keep_text``, follow it) by ``lang_pred``, ``score`` and ``phrases``.
 
     ``score`` is the winner's share of probability; ``phrases`` are those per character that the
     winner's sample needs for words without digits: under a half in its own language, about one
@@ -156,8 +156,9 @@ def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     names; ties go to the language first in order.
     """
     rest = [f for f in docs.schema if f.name not in ("text", "lang_pred", "score", "phrases")]
-    schema = T.StructType([*rest, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("phrases", T.DoubleType())])
-    return docs.select(*(f"`{f.name}`" for f in rest), "text").mapInArrow(_parse(samples), schema)
+    kept = [docs.schema["text"]] if keep_text else []
+    schema = T.StructType([*rest, *kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("phrases", T.DoubleType())])
+    return docs.select(*(f"`{f.name}`" for f in rest), "text").mapInArrow(_parse(samples, keep_text), schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
