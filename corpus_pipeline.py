@@ -40,8 +40,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     samples = sample_texts(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
     if not samples:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), samples)
-    return found.filter((F.col("lang_pred") != "und") & (F.col("phrases") < UNKNOWN)).select("doc.*")
+    rest = F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("doc")
+    found = identify_languages(docs.select(rest, "text"), samples, keep_text=True)
+    found = found.filter((F.col("lang_pred") != "und") & (F.col("phrases") < UNKNOWN))
+    return found.select(*("text" if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
