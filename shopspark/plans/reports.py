@@ -150,12 +150,18 @@ def _first_day(month: int) -> dt.date:
     return dt.date(month // 12, month % 12 + 1, 1)
 
 
-def _purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Per person and month: the latest complete purchase; the person may be unknown (null)."""
+def _bought(spark: SparkSession, folder: str) -> DataFrame:
+    """Order, time and person of every complete purchase; the person may be unknown (null)."""
     raw = cleaning.read_raw_tables(spark, folder, ["shop_orders", "shop_customers"])
     orders = cleaning.clean_orders(raw["shop_orders"]).na.drop("any")
     people = cleaning.clean_customers(raw["shop_customers"]).na.drop("any").select("customer_id", PERSON)
-    bought = orders.select("customer_id", F.col("order_purchase_timestamp").alias("time")).join(people, "customer_id", "left")
+    timed = orders.select("customer_id", "order_id", F.col("order_purchase_timestamp").alias("time"))
+    return timed.join(people, "customer_id", "left").drop("customer_id")
+
+
+def _purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person and month: the latest complete purchase; the person may be unknown (null)."""
+    bought = _bought(spark, folder)
     return materialize(bought.groupBy(PERSON, _month("time").alias("month")).agg(F.max(to_micros("time")).alias("last")))
 
 
@@ -212,6 +218,85 @@ def monthly_churn_trend(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def repurchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of buyers still away after each number of days (Kaplan-Meier estimate).
+
+    Waits that no purchase has ended yet count until the latest purchase of all.
+    A wait within a month is found there, one across months from each month's
+    first and last purchase, so a very busy buyer is spread over tasks.
+    """
+    seconds = F.floor(to_micros("time") / 1_000_000)
+    visits = materialize(_bought(spark, folder).select(PERSON, _month("time").alias("month"), seconds.alias("t")).distinct())
+    end = one_row(visits.agg(F.max("t").alias("t")))["t"]
+    known = visits.filter(F.col(PERSON).isNotNull())
+    follows = F.lead("t").over(Window.partitionBy(PERSON, "month").orderBy("t"))
+    inside = known.select((follows - F.col("t")).alias("wait"), F.lit(1).alias("ended")).filter("wait is not null")
+    months = known.groupBy(PERSON, "month").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    back = months.withColumn("back", F.lead("first").over(Window.partitionBy(PERSON).orderBy("month")))
+    across = back.select((F.coalesce("back", F.lit(end)) - F.col("last")).alias("wait"), F.col("back").isNotNull().cast("int").alias("ended"))
+    per_day = inside.unionByName(across).groupBy(F.floor(F.col("wait") / 86_400).cast("int").alias("days"))
+    # At most one row for each day that the data cover.
+    found = {r["days"]: r for r in per_day.agg(F.count(F.lit(1)).alias("waits"), F.sum("ended").alias("ended")).collect()}
+    rows, waiting, away = [], sum(r["waits"] for r in found.values()), 1.0
+    for day in range(max(found, default=-1) + 1):
+        waits, ended = (found[day]["waits"], found[day]["ended"]) if day in found else (0, 0)
+        away *= 1 - ended / waiting
+        rows.append((day, waiting, ended, away))
+        waiting -= waits
+    return spark.createDataFrame(rows, "days int, waiting bigint, returned bigint, share_away double")
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """People scored from 1 to 5 by how recently, how often and for how much they bought.
+
+    A score is the fifth of all people that the value falls into; equal values
+    get equal scores. The fifths' borders come from exact quantiles, so people are never ranked in one task.
+    """
+    bought = _bought(spark, folder).filter(F.col(PERSON).isNotNull())
+    payments = cleaning.clean_payments(cleaning.read_raw_tables(spark, folder, ["order_payments"])["order_payments"])
+    paid = payments.groupBy("order_id").agg(exact_sum("payment_value").alias("paid"))
+    people = materialize(
+        bought.join(paid, "order_id", "left").groupBy(PERSON).agg(
+            F.max("time").alias("last_purchase"),
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.round(F.sum("paid"), 2).cast("double"), F.lit(0.0)).alias("spent"),
+        )
+    )
+    values = {"recency_score": to_micros("last_purchase"), "frequency_score": F.col("orders"), "spend_score": F.col("spent")}
+    n = people.count()
+    # A score above k needs ceil(k n / 5) lower values. A border lies a quarter of the way from the last of these to the next value.
+    lower = [m for m in (-(-k * n // 5) for k in range(1, 5)) if m < n]
+    measured = people.select(*[v.cast("double").alias(name) for name, v in values.items()])
+    borders = exact_quantile_values(measured, list(values), [(m - 0.75) / (n - 1) for m in lower]) if lower else dict.fromkeys(values, [])
+    scores = {
+        name: sum(((v.cast("double") > F.lit(b)).cast("int") for b in borders[name]), F.lit(1)) for name, v in values.items()
+    }
+    return people.withColumns(scores).withColumn("segment", F.concat(*[F.col(c).cast("string") for c in scores]))
+
+
+def categories_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of product categories that share orders, and how much more often than chance (lift).
+
+    Orders with the same set of categories are counted before the set is taken apart into pairs.
+    """
+    raw = cleaning.read_raw_tables(spark, folder, ["order_lines", "products", "category_names"])
+    lines = cleaning.clean_order_items(raw["order_lines"]).filter("order_id is not null").select("order_id", "product_id").distinct()
+    products = cleaning.clean_products(raw["products"], raw["category_names"])
+    category = F.coalesce("product_category_name_english", F.lit(cleaning.UNKNOWN_CATEGORY))
+    named = skew_safe_left_join(materialize(lines), products, "product_id").select("order_id", category.alias("category"))
+    baskets = named.groupBy("order_id").agg(F.sort_array(F.collect_set("category")).alias("own"))
+    baskets = materialize(baskets.groupBy("own").agg(F.count(F.lit(1)).alias("n")))
+    total = F.lit(one_row(baskets.agg(F.sum("n").alias("n")))["n"])
+    single = baskets.select(F.explode("own").alias("category"), "n").groupBy("category").agg(F.sum("n").alias("orders"))
+    later = baskets.select("own", "n", F.posexplode("own").alias("at", "category_a"))
+    pairs = later.select("category_a", F.explode(F.expr("slice(own, at + 2, size(own))")).alias("category_b"), "n")
+    both = pairs.groupBy("category_a", "category_b").agg(F.sum("n").alias("orders_both"))
+    for side in ("a", "b"):
+        both = both.join(single.select(F.col("category").alias(f"category_{side}"), F.col("orders").alias(f"orders_{side}")), f"category_{side}")
+    lift = F.col("orders_both").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return both.select("category_a", "category_b", "orders_a", "orders_b", "orders_both", lift.alias("lift"))
+
+
 def churn_feature_drift(spark: SparkSession, saved_folder: str, current_folder: str) -> DataFrame:
     """Percentiles of every person feature in two folders of raw tables, side by side."""
     found = []

@@ -5,6 +5,7 @@ from shopspark.plans.expected_sql import (
     CLEAN_GEOLOCATION_SQL,
     CLEAN_ORDER_ITEMS_SQL,
     CLEAN_ORDERS_SQL,
+    CLEAN_PAYMENTS_SQL,
     CLEAN_PRODUCTS_SQL,
     CLEAN_SELLERS_SQL,
     DEDUP_BY_KEY_SQL,
@@ -78,7 +79,7 @@ _PURCHASES = f"""
 o AS (SELECT * FROM ({CLEAN_ORDERS_SQL}) WHERE COLUMNS(*) IS NOT NULL),
 c AS (SELECT * FROM ({CLEAN_CUSTOMERS_SQL}) WHERE COLUMNS(*) IS NOT NULL),
 b AS (
-    SELECT customer_unique_id AS person, order_purchase_timestamp AS t, date_trunc('month', order_purchase_timestamp) AS m
+    SELECT customer_unique_id AS person, order_id, order_purchase_timestamp AS t, date_trunc('month', order_purchase_timestamp) AS m
     FROM o LEFT JOIN c USING (customer_id)
 )"""
 
@@ -105,3 +106,50 @@ SELECT CAST(month AS DATE) AS month, count(person) AS people, count(person) FILT
     count(person) FILTER (churned) / nullif(count(person), 0) AS churn_rate
 FROM judged GROUP BY month
 """
+
+REPURCHASE_CURVE_SQL = f"""
+WITH {_PURCHASES},
+v AS (SELECT DISTINCT person, date_trunc('second', t) AS t FROM b WHERE person IS NOT NULL),
+n AS (SELECT t, lead(t) OVER (PARTITION BY person ORDER BY t) AS back FROM v),
+w AS (
+    SELECT CAST(floor((epoch(coalesce(back, (SELECT max(t) FROM b))) - epoch(t)) / 86400) AS INT) AS wait, back IS NOT NULL AS ended FROM n
+),
+every AS (SELECT CAST(unnest(range(0, (SELECT max(wait) FROM w) + 1)) AS INT) AS days),
+d AS (
+    SELECT days, (SELECT count(*) FROM w WHERE wait >= days) AS waiting, (SELECT count(*) FROM w WHERE wait = days AND ended) AS returned
+    FROM every
+)
+SELECT days, waiting, returned, product(1 - returned / waiting) OVER (ORDER BY days) AS share_away FROM d
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH {_PURCHASES},
+y AS (SELECT order_id, sum(payment_value) AS paid FROM ({CLEAN_PAYMENTS_SQL}) GROUP BY order_id),
+p AS (
+    SELECT person, max(t) AS last_purchase, count(*) AS orders, coalesce(round(sum(paid), 2), 0) AS spent
+    FROM b LEFT JOIN y USING (order_id) WHERE person IS NOT NULL GROUP BY person
+),
+s AS (
+    SELECT *, CAST(1 + (rank() OVER (ORDER BY last_purchase) - 1) * 5 // count(*) OVER () AS INT) AS r,
+        CAST(1 + (rank() OVER (ORDER BY orders) - 1) * 5 // count(*) OVER () AS INT) AS f,
+        CAST(1 + (rank() OVER (ORDER BY spent) - 1) * 5 // count(*) OVER () AS INT) AS m
+    FROM p
+)
+SELECT *, concat(r, f, m) AS segment FROM s
+"""
+
+CATEGORIES_BOUGHT_TOGETHER_SQL = f"""
+WITH l AS ({CLEAN_ORDER_ITEMS_SQL}), p AS ({CLEAN_PRODUCTS_SQL}),
+b AS (
+    SELECT DISTINCT order_id, coalesce(product_category_name_english, 'Unknown') AS category
+    FROM l LEFT JOIN p USING (product_id) WHERE order_id IS NOT NULL
+),
+n AS (SELECT category, count(*) AS orders FROM b GROUP BY category),
+pairs AS (
+    SELECT x.category AS a, y.category AS b, count(*) AS k
+    FROM b x JOIN b y ON x.order_id = y.order_id AND x.category < y.category GROUP BY ALL
+)
+SELECT a AS category_a, b AS category_b, u.orders AS orders_a, w.orders AS orders_b, k AS orders_both,
+    k * (SELECT count(DISTINCT order_id) FROM b) / (u.orders * w.orders) AS lift
+FROM pairs JOIN n u ON u.category = a JOIN n w ON w.category = b
+"""

@@ -1,5 +1,6 @@
 """Business reports against their expected SQL, and drift between folders."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,7 +11,7 @@ from tests.test_expected_sql import _duck, _sorted
 
 CHECKED = [
     "seller_delivery_report", "category_sales_by_month", "shipping_lane_report", "unmatched_keys_report",
-    "cohort_retention", "monthly_churn_trend",
+    "cohort_retention", "monthly_churn_trend", "repurchase_curve", "customer_segments", "categories_bought_together",
 ]
 
 
@@ -25,7 +26,11 @@ def test_reports_match_expected_sql(spark, data_dir, folder_name, name):
     got = _sorted(got.collect())
     assert len(got) == len(want) > 0
     for a, b in zip(got, want):
-        assert a == pytest.approx(b, abs=2e-6)  # means may round either way
+        assert _plain(a) == pytest.approx(_plain(b), abs=2e-6)  # means may round either way
+
+
+def _plain(row):
+    return [x.isoformat() if isinstance(x, dt.datetime) else x for x in row]
 
 
 def test_distance(spark):
