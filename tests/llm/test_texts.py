@@ -104,7 +104,7 @@ def test_line_removal_equals_plain_loops(spark):
 def test_packing_is_a_round_trip(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    texts = ["", None, "one", " lead  two\n \tthree ", "it's\u00a0 odd \u2003 é😀", "word " * 3000, "a\n\n b", "same text here", "same text here"]
+    texts = ["", None, "one", " lead  two\n \tthree ", "it's\u00a0 odd \u2003 é😀", "word " * 3000, "a\n\n b", "a\n \x0bb \x0b", "a\u2028 b\n c", "same text here", "same text here"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "id long, text string, start int")
     pieces = packing.pack_texts(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), length=256).collect()
     own, sequences = defaultdict(list), defaultdict(list)
@@ -125,6 +125,36 @@ def test_packing_is_a_round_trip(spark):
     assert len(sequences) == -(-sum(p.length for p in pieces) // 256)
 
 
+def test_packing_brings_similar_texts_together(spark, monkeypatch):
+    # Made-up texts: eight on each subject, spread over the input, among words that all subjects use.
+    rng = np.random.default_rng(3)
+    subjects, each = 250, 8
+    texts = []
+    for i in range(subjects * each):
+        subject = i % subjects
+        own = [f"s{subject}w{k}" for k in rng.choice(12, 10, replace=False)]
+        texts.append(" ".join(rng.permutation([*own, *(f"common{k}" for k in rng.integers(0, 400, 30))])))
+    monkeypatch.setattr(packing, "SHARD_BYTES", 60_000)
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(5)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    sequences = defaultdict(set)
+    for p in packing.pack_texts(docs, path, length=800).collect():
+        sequences[p.sequence_id].add(p.id % subjects)
+    held = defaultdict(int)
+    for own in sequences.values():
+        for subject in own:
+            held[subject] += 1
+    # Eight texts scattered at random would lie in nearly eight sequences.
+    assert len(sequences) > 100 and np.mean([held[s] for s in range(subjects)]) < 5
+
+
+def test_packing_nothing(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert packing.pack_texts(spark.createDataFrame([], "id long, text string"), path).collect() == []
+    (piece,) = packing.pack_texts(spark.createDataFrame([(None, None)], "id long, text string"), path).collect()
+    assert (piece.id, piece.start, piece.length, piece.offset) == (None, 0, 1, 0)
+
+
 def _exact(text):
     found = []
     for rank, pattern in enumerate([
