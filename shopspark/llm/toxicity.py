@@ -5,7 +5,7 @@ letters, letters repeat, dots or spaces separate them. Each such token is a
 lattice of possible characters; the Viterbi algorithm finds the likeliest path
 under a character model of plain words. The restored words are then scored.
 
-Evidence is learned from labelled texts: how much more often a word, or a start
+Evidence is learned from all labelled texts: how much more often a word, or a start
 of words, occurs in toxic than in other texts. A text is as toxic as its
 strongest evidence, put on a probability scale by a logistic fit on labelled
 texts that the evidence was not counted on. Distinct words of a slice are
@@ -22,21 +22,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopspark.llm.samples import held_out, labelled_sample
+from shopspark.llm.samples import held_out
 from shopspark.llm.words import Words, slices, split_words
+from shopspark.llm.work import Stages
 from shopspark.sources.folders import read_table
 
-#: Labelled texts of either class to learn from.
-SAMPLE_ROWS = 20_000
 #: Labelled texts that must hold a word or word start before it counts as evidence.
 SUPPORT = 4
 #: Lengths of the word starts that can be evidence.
 STARTS = range(4, 11)
 SLICE = 8_000_000
+#: Words and word starts that a task counts before it passes the counts on.
+COUNTED = 500_000
 
 #: Letters that a sign or digit may stand for.
 LOOKALIKES = {
@@ -67,6 +68,17 @@ class CharacterModel:
                 self.one[framed[i]] += n
         self.total = sum(self.one.values())
 
+    @classmethod
+    def of_counts(cls, three: Counter) -> CharacterModel:
+        """The model of words whose runs of three characters, with ``^^`` before and ``$`` behind, were counted."""
+        model = cls(Counter())
+        for run, n in three.items():
+            model.three[run] += n
+            model.two[run[:2]] += n
+            model.one[run[2]] += n
+        model.total = sum(model.one.values())
+        return model
+
     def log(self, before: str, c: str) -> float:
         low = (self.one[c] + 0.5) / (self.total + 500)
         return log((self.three[before + c] + 2 * low) / (self.two[before] + 2))
@@ -160,21 +172,21 @@ class Evidence(NamedTuple):
         return out
 
 
-def _odds(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Log odds of strings that speak for toxicity, lowered by one standard error."""
-    out = {}
-    for x, n in toxic.items():
-        if n >= SUPPORT:
-            other = clean.get(x, 0) + 0.5
-            value = log((n + 0.5) / (n_toxic + 1)) - log(other / (n_clean + 1)) - (1 / n + 1 / other) ** 0.5
-            if value > 0:
-                out[x] = value
-    return out
+def _odds(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """Log odds of strings by the texts of either class that hold them, lowered by one standard error."""
+    other = clean + 0.5
+    return F.log((toxic + 0.5) / (n_toxic + 1)) - F.log(other / (n_clean + 1)) - F.sqrt(F.try_divide(F.lit(1.0), toxic) + 1 / other)
 
 
 def _presence(model):
     """How many texts of each class hold a word, counted per task; ``^`` marks a word start."""
 
+    def counted(counts):
+        for label, own in counts.items():
+            if own:
+                yield pa.RecordBatch.from_arrays([pa.array([label] * len(own), pa.int32()), pa.array(list(own), pa.string()), pa.array(list(own.values()), pa.int64())], names=["toxic", "x", "n"])
+                own.clear()
+
     def run(batches):
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for piece in slices(batches):
@@ -184,9 +196,9 @@ def _presence(model):
                 own = {names[k] for k in np.unique(words.ids[words.starts[i] : words.starts[i + 1]])}
                 counts[label].update(own)
                 counts[label].update({f"^{w[:n]}" for w in own for n in STARTS if len(w) >= n})
-        for label, own in counts.items():
-            if own:
-                yield pa.RecordBatch.from_arrays([pa.array([label] * len(own), pa.int32()), pa.array(list(own), pa.string()), pa.array(list(own.values()), pa.int64())], names=["toxic", "x", "n"])
+            if sum(map(len, counts.values())) > COUNTED:
+                yield from counted(counts)
+        yield from counted(counts)
 
     return run
 
@@ -214,35 +226,35 @@ def _measured(evidence):
 
 
 def learn_toxicity(labels: DataFrame, docs: DataFrame) -> Evidence:
-    """Learn from ``labels(id, toxic)`` and ``docs(id, text)``, at most ``SAMPLE_ROWS`` ids of either class."""
-    spark = docs.sparkSession
-    known = labels.filter("toxic in (0, 1) and id is not null").select("id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = labelled_sample(known.distinct(), "toxic", SAMPLE_ROWS)
-    sample = docs.filter("text is not null").join(F.broadcast(chosen), "id").withColumn("fit", F.pmod(F.xxhash64("id"), F.lit(4)) == 0).persist()
+    """Learn from every text of ``docs(id, text)`` that ``labels(id, toxic)`` marks as 0 or 1."""
+    spark, stages = docs.sparkSession, Stages(docs.sparkSession)
+    known = labels.filter("toxic in (0, 1) and id is not null").select("id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    # There may be as many labels as texts, too many for every task to hold.
+    texts = stages.write(docs.filter("text is not null").join(known.hint("merge"), "id").select("text", "toxic", (F.pmod(F.xxhash64("id"), F.lit(4)) == 0).alias("fit")))
     # Toxic texts hold ordinary words too, and insults often enough to be as likely as those.
-    plain = sample.filter("toxic = 1").mapInArrow(_plain_words, "x string, n long").groupBy("x").agg(F.sum("n").alias("n"))
-    model = CharacterModel(Counter({r.x: r.n for r in plain.filter("n > 1").toLocalIterator()}))
-    counts = sample.filter("not fit").select("text", "toxic").mapInArrow(_presence(spark.sparkContext.broadcast(model)), "toxic int, x string, n long")
-    both = counts.groupBy("x").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n"))).alias("a"), F.sum(F.when(F.col("toxic") == 0, F.col("n"))).alias("b")).filter(F.col("a") >= SUPPORT)
-    toxic, clean = Counter(), Counter()
-    for x, a, b in both.toLocalIterator():
-        toxic[x], clean[x] = a, b or 0
-    sizes = Counter({r.toxic: r["count"] for r in sample.filter("not fit").groupBy("toxic").count().collect()})
-    odds = _odds(toxic, clean, sizes[1], sizes[0])
+    plain = texts.filter("toxic = 1").mapInArrow(_plain_words, "x string, n long").groupBy("x").agg(F.sum("n").alias("n")).filter("n > 1")
+    threes = plain.select(F.explode(F.expr("transform(sequence(1, length(x) + 1), i -> substring(concat('^^', x, '$'), i, 3))")).alias("three"), "n")
+    model = CharacterModel.of_counts(Counter(dict(threes.groupBy("three").agg(F.sum("n")).collect())))
+    sizes = Counter({r.toxic: r["count"] for r in texts.filter("not fit").groupBy("toxic").count().collect()})
+    counts = texts.filter("not fit").select("text", "toxic").mapInArrow(_presence(spark.sparkContext.broadcast(model)), "toxic int, x string, n long")
+    toxic, clean = (F.coalesce(F.sum(F.when(F.col("toxic") == k, F.col("n"))), F.lit(0)) for k in (1, 0))
+    both = counts.groupBy("x").agg(toxic.alias("a"), clean.alias("b")).filter(F.col("a") >= SUPPORT)
+    odds = dict(both.select("x", _odds(F.col("a"), F.col("b"), sizes[1], sizes[0]).alias("odds")).filter("odds > 0").toLocalIterator())
     starts = {n: {x[1:]: v for x, v in odds.items() if x[0] == "^" and len(x) == n + 1} for n in STARTS}
     evidence = Evidence({x: v for x, v in odds.items() if x[0] != "^"}, starts, 1.0, 0.0, model)
-    fit = sample.filter("fit").select("text", "toxic").mapInArrow(_measured(spark.sparkContext.broadcast(evidence)), "toxic int, evidence double").toPandas()
-    sample.unpersist()
-    slope, shift = _logistic(fit["evidence"].to_numpy(float), fit["toxic"].to_numpy(float))
+    fit = texts.filter("fit").select("text", "toxic").mapInArrow(_measured(spark.sparkContext.broadcast(evidence)), "toxic int, evidence double")
+    fit = fit.groupBy("toxic", "evidence").count().orderBy("evidence", "toxic").toPandas()
+    stages.drop(texts)
+    slope, shift = _logistic(fit["evidence"].to_numpy(float), fit["toxic"].to_numpy(float), fit["count"].to_numpy(float))
     return evidence._replace(slope=slope, shift=shift)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a slightly regularised logistic fit (Newton's method)."""
+def _logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of a slightly regularised logistic fit (Newton's method) to points that count ``times``."""
     design, w = np.column_stack((x, np.ones(len(x)))), np.array([1.0, -3.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        step = np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + 0.1 * np.eye(2), design.T @ (p - y) + 0.1 * (w - [1.0, -3.0]))
+        step = np.linalg.solve(design.T @ (design * (times * p * (1 - p))[:, None]) + 0.1 * np.eye(2), design.T @ (times * (p - y)) + 0.1 * (w - [1.0, -3.0]))
         w = w - np.clip(step, -2, 2)
     return float(w[0]), float(w[1])
 

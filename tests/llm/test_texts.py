@@ -350,6 +350,14 @@ def test_toxicity_of_held_out_texts(spark, data_dir):
     assert sum(r.predicted == truth[r.doc_id] for r in rows) >= 0.95 * len(rows)
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # Made-up texts; eight of 60,000 hold the second insult.
+    rows = spark.range(60_000).selectExpr("id", "if(id % 7500 = 1, 'such a wombler', 'such a grobnik') as text", "1 as toxic")
+    rows = rows.unionByName(spark.range(60_000, 120_000).selectExpr("id", "'such a day' as text", "0 as toxic"))
+    evidence = toxicity.learn_toxicity(rows.select("id", "toxic"), rows.select("id", "text"))
+    assert evidence.whole["grobnik"] > 0 and evidence.of(pa.array(["wombler"]))[0] > 0
+
+
 def test_benchmark_copies_are_found(spark):
     rng = np.random.default_rng(5)
     # Made-up words; common ones appear everywhere.
