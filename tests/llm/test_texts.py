@@ -282,6 +282,13 @@ def test_unseen_words_are_spelled_as_by_plain_loops(spark, monkeypatch):
     assert np.allclose(np.diff([got[1 + i] for i in range(len(unseen))]), np.diff(want), atol=1e-4)
 
 
+def test_frequent_words_shape_the_spelling_more_than_rare_ones(spark):
+    # Made-up words.
+    rows = [(0, "kami " * 50 + "komi " * 2, True), (1, "kam", False), (2, "kom", False)]
+    got = {r.id: r.score for r in suffix_tree_lm.score_texts(spark.createDataFrame(rows, "id long, text string, learn boolean")).collect()}
+    assert got[1] > got[2] + 0.5
+
+
 def test_suffix_automaton_parses_into_longest_pieces():
     text = "the cat sat on the mat"
     automaton = language.SuffixAutomaton(text)
