@@ -1,7 +1,7 @@
 """Find passages of benchmark items in a corpus, reworded ones included.
 
 Texts are read as overlapping passages. A randomised singular value decomposition
-of the passages' TF-IDF matrix, computed by partial sums in every task, gives a
+of the TF-IDF matrix of all passages, computed by partial sums in every task, gives a
 latent space in which items and passages are compared by cosine. Runs of words that
 an item and a text share make candidates as well, however common the words are.
 Candidates are then checked word by word: within a stretch little longer than the item, the longest
@@ -40,8 +40,6 @@ RARE = 0.4
 ANSWER, RUN = 3, 8
 #: Share of passages from which on a word says little about the topic; its weight never reaches 0.
 COMMON = 0.03
-#: Texts that the latent space is fitted on, by the hash of their ids; every text is searched.
-FIT_TEXTS = 20_000
 #: Items compared in one pass; longer lists take several.
 ITEMS = 20_000
 #: Text bytes that a task reads at once.
@@ -281,9 +279,7 @@ def _find(docs: DataFrame, rows: list[tuple[int, str]]) -> DataFrame:
 
     omega = np.random.default_rng(7).standard_normal((len(idf), DIMENSIONS)).astype(np.float32)
     texts = encoded.filter("words is not null").select("id", "words")
-    every = -(-texts.count() // FIT_TEXTS)
-    fit = texts.filter(F.pmod(F.xxhash64("id"), F.lit(max(every, 1))) == 0)
-    sums = fit.mapInArrow(_sketch(spark.sparkContext.broadcast((idf, omega))), "word long, sums binary")
+    sums = texts.mapInArrow(_sketch(spark.sparkContext.broadcast((idf, omega))), "word long, sums binary")
     total = np.zeros(omega.shape)
     for word, own in sums.groupBy("word").applyInArrow(_add, "word long, sums binary").toLocalIterator():
         total[word] = np.frombuffer(own, np.float64)

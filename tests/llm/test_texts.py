@@ -417,3 +417,24 @@ def test_copies_are_found_in_tiny_tables_and_when_they_fill_the_corpus(spark):
     for rows, want in ((tiny, {(1, 7)}), (many, {(i, 3) for i in range(0, 300, 3)})):
         got = decontamination.find_leaks(spark.createDataFrame(rows, "id long, text string"), benchmark).collect()
         assert {(r.id, r.item_id) for r in got} == want
+
+
+def test_latent_space_is_fitted_on_every_text(spark, monkeypatch):
+    seen, sketch = spark.sparkContext.accumulator(0), decontamination._sketch
+
+    def counted(shared):
+        def run(batches):
+            def passed():
+                for batch in batches:
+                    seen.add(batch.num_rows)
+                    yield batch
+
+            return sketch(shared)(passed())
+
+        return run
+
+    monkeypatch.setattr(decontamination, "_sketch", counted)
+    # Made-up texts and item.
+    docs = spark.range(21_000).selectExpr("id", "concat('text number ', id, ' of many') as text")
+    decontamination.find_leaks(docs, spark.createDataFrame([(1, "one item of many words that no text has")], "item_id long, text string"))
+    assert seen.value == 21_000
