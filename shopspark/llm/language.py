@@ -1,7 +1,7 @@
 """Language of whole texts by cross-parsing.
 
-For every language a suffix automaton holds all substrings of sampled, labelled
-text. A text is read as the fewest phrases, each the longest piece that occurs
+For every language a suffix automaton holds all substrings of the words that are most
+frequent in its labelled texts. A text is read as the fewest phrases, each the longest piece that occurs
 in that sample; a text of the same language needs fewer and longer phrases. The
 language with the fewest phrases, each weighted by the bits that point into its
 sample, wins. Phrases end at word borders, so each distinct word of a slice is
@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopspark.llm.samples import held_out, labelled_sample
+from shopspark.llm.samples import held_out
 from shopspark.llm.words import slices, split_words
 from shopspark.sources.folders import read_table
 
-#: Labelled texts per language to learn from, and the characters of distinct words, frequent
-#: ones first, that an automaton holds.
-SAMPLE_ROWS, SAMPLE_CHARACTERS = 300, 40_000
+#: Characters of distinct words, frequent ones first, that an automaton holds.
+SAMPLE_CHARACTERS = 40_000
 #: Words that a task remembers between slices.
 REMEMBERED = 120_000
 SLICE = 3_000_000
@@ -80,15 +79,13 @@ def _automata(samples: tuple[str, ...]) -> list[SuffixAutomaton]:
 
 
 def sample_texts(labelled: DataFrame) -> dict[str, str]:
-    """For each language of ``labelled(id, text, lang)``, the frequent words of its sampled texts in one string.
-
-    The sampled texts are read whole; Spark counts their words.
-    """
+    """For each language of ``labelled(id, text, lang)``, the frequent words of all its texts in one string."""
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = labelled_sample(usable.select("id", "lang").distinct(), "lang", SAMPLE_ROWS)
-    words = usable.join(F.broadcast(chosen), ["id", "lang"]).select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
-    counts = words.filter(F.col("word").rlike(r"\p{L}")).groupBy("lang", "word").count()
+    words = usable.select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
+    counts = words.groupBy("lang", "word").count().filter(F.col("word").rlike(r"\p{L}"))
     frequent = Window.partitionBy("lang").orderBy(F.col("count").desc(), "word")
+    # A word takes two characters at least, so each task can leave out all words beyond this place.
+    counts = counts.withColumn("place", F.row_number().over(frequent)).filter(F.col("place") <= SAMPLE_CHARACTERS // 2)
     counts = counts.withColumn("end", F.sum(F.length("word") + 1).over(frequent)).filter(F.col("end") < SAMPLE_CHARACTERS)
     out: dict[str, str] = {}
     for row in counts.orderBy("lang", F.col("count").desc(), "word").select("lang", "word").collect():

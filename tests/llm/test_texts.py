@@ -319,6 +319,12 @@ def test_languages_of_long_texts_are_learned(spark):
     assert {r.id: r.lang_pred for r in language.identify_languages(texts, samples).collect()} == {1: "en", 2: "de"}
 
 
+def test_languages_are_learned_from_every_labelled_text(spark):
+    # Made-up words, one for each text.
+    rows = spark.range(2000).selectExpr("id", "concat('w', id, 'x') as text", "'en' as lang")
+    assert set(language.sample_texts(rows)["en"].split()) == {f"w{i}x" for i in range(2000)}
+
+
 def test_texts_stay_when_no_language_is_labelled(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
