@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 
+from shopspark.session import materialize
 from shopspark.sources.csv import csv_folder_scan, read_csv_table
 from shopspark.sources.folders import folder_summary, parquet_folder_scan
 from shopspark.sources.schemas import raw_schema
@@ -73,3 +74,11 @@ def test_csv_text_and_inferred_types(spark, tmp_path):
     ]
     assert dict(tables["other"].dtypes) == {"code": "string", "size": "bigint", "share": "double", "none": "string"}
     assert {tuple(r) for r in tables["other"].collect()} == {("01037", 5, 0.5, None), ("2000", None, 2.0, None)}
+
+
+def test_written_ids_take_less_than_a_byte_for_each_digit(spark, tmp_path):
+    # Made-up ids in hexadecimal digits.
+    ids = spark.range(20_000, numPartitions=1).selectExpr("md5(cast(id as string)) as order_id")
+    for table in (materialize(ids), parquet_sink(spark, ids, str(tmp_path), "ids")):
+        size = sum(os.path.getsize(f.removeprefix("file:").replace("///", "/")) for f in table.inputFiles())
+        assert table.count() == 20_000 and size < 0.7 * 32 * 20_000
