@@ -42,3 +42,11 @@ def test_group_median_fill_approx_within_bounds(spark, small):
         e = exact[r["order_id"]]
         if e["order_delivered_customer_date"] != r["order_delivered_customer_date"]:
             assert r["order_delivered_customer_date"] in _allowed(times[r["order_status"]], 0.5)
+
+
+def test_high_spender_flag_approx_joins_the_wide_rows_once(spark, small):
+    flagged = jobs.high_spender_flag_approx_job(spark, small)
+    plan = flagged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    wide = jobs.order_wide_join_job(spark, small).select("order_id", "customer_unique_id", "payment_value")
+    assert Counter(map(tuple, flagged.drop("is_high_spender").collect())) == Counter(map(tuple, wide.collect()))
