@@ -181,3 +181,24 @@ def test_group_medians_with_hot_group(spark):
         "small": t0 + dt.timedelta(seconds=1.5),
         "none": None,
     }
+
+
+def test_large_tables_deduplicate_like_small_ones(spark, monkeypatch):
+    rows = [(None, 0.0, 1), (None, -0.0, 2), ("a", float("nan"), 3), ("a", None, 4), ("b", 1.0, 5), ("c", 1.0, 6), ("c", 1.0, 7)]
+    df = spark.createDataFrame(rows, "k string, v double, _row_order int")
+    data = df.drop("_row_order")
+
+    def results():
+        found = (
+            dedup.first_by_key(df, "k"), dedup.first_by_key(df, "k", keep="last", keep_order=True), dedup.distinct_rows(data),
+            dedup.duplicate_report(data, ["k"], "t"), dedup.duplicate_report(data, None, "t"),
+        )
+        return [sorted(map(str, x.collect())) for x in found]
+
+    small = [[x.replace("-0.0", "0.0") for x in r] for r in results()]
+    monkeypatch.setattr(dedup, "LARGE_ROWS", 1)
+    alone, repeated = dedup.split_repeated(df, ["k"])
+    assert [r["k"] for r in alone.collect()] == ["b"] and repeated.count() == 6
+    assert [[x.replace("-0.0", "0.0") for x in r] for r in results()] == small
+    monkeypatch.setattr(dedup, "MAX_REPEATED", 1)
+    assert dedup.split_repeated(df, ["k"])[0] is None
