@@ -10,8 +10,6 @@ parsed once and texts add up their words.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -73,11 +71,6 @@ class SuffixAutomaton:
         return count - (state == 0)
 
 
-@lru_cache(maxsize=1)
-def _automata(samples: tuple[str, ...]) -> list[SuffixAutomaton]:
-    return [SuffixAutomaton(x) for x in samples]
-
-
 def sample_texts(labelled: DataFrame) -> dict[str, str]:
     """For each language of ``labelled(id, text, lang)``, the frequent words of all its texts in one string."""
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -93,12 +86,12 @@ def sample_texts(labelled: DataFrame) -> dict[str, str]:
     return out
 
 
-def _parse(samples: dict[str, str], keep_text: bool):
+def _parse(samples: dict[str, str], shared, keep_text: bool):
     langs = list(samples)
     bits = np.array([np.log2(len(x)) for x in samples.values()])
 
     def run(batches):
-        automata, known = _automata(tuple(samples.values())), {}
+        automata, known = shared.value, {}
         for piece in slices(batches, size=SLICE):
             texts = pc.fill_null(piece["text"], "")
             words = split_words(pc.utf8_lower(texts), lower=False)
@@ -155,7 +148,9 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], keep_text: bool
     rest = [f for f in docs.schema if f.name not in ("text", "lang_pred", "score", "phrases")]
     kept = [docs.schema["text"]] if keep_text else []
     schema = T.StructType([*rest, *kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("phrases", T.DoubleType())])
-    return docs.select(*(f"`{f.name}`" for f in rest), "text").mapInArrow(_parse(samples, keep_text), schema)
+    # Workers forget a broadcast once their tasks no longer use it.
+    shared = docs.sparkSession.sparkContext.broadcast([SuffixAutomaton(x) for x in samples.values()])
+    return docs.select(*(f"`{f.name}`" for f in rest), "text").mapInArrow(_parse(samples, shared, keep_text), schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

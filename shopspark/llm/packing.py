@@ -31,6 +31,8 @@ from shopspark.sources.folders import read_table
 
 #: Text bytes of a shard; a longer text is a shard of its own.
 SHARD_BYTES = 4_000_000
+#: Text bytes whose words are counted or looked up at once.
+SLICE = 2_000_000
 #: Counters for the texts that hold a word; words whose hashes meet share one.
 COUNTERS = 1 << 20
 #: BM25 saturation of repeated words and weight of a text's length.
@@ -168,7 +170,7 @@ def fill_sequences(sizes: np.ndarray, index: Neighbours, length: int) -> list[tu
 def _count(batches):
     """Texts with a word of each counter; behind the counters: all texts and their pieces."""
     counts = np.zeros(COUNTERS + 2, np.int64)
-    for part in slices(batches):
+    for part in slices(batches, size=SLICE):
         pieces = cut_pieces(part["text"])
         held = pd.unique(pieces.rows() * len(pieces.distinct) + pieces.codes) % max(len(pieces.distinct), 1)
         counts[:COUNTERS] += np.bincount(pieces.counters()[held], minlength=COUNTERS)
@@ -188,7 +190,7 @@ def _route(counts, least: int):
     def run(batches):
         rank = np.log2(np.maximum(counts.value, 1)).astype(np.int64)
         order = np.where(counts.value >= least, rank * COUNTERS + np.arange(COUNTERS), none)
-        for part in slices(batches):
+        for part in slices(batches, size=SLICE):
             pieces = cut_pieces(part["text"])
             place = order[pieces.counters()][pieces.codes]
             # An empty text has one empty piece, so every row has a piece.
@@ -200,24 +202,30 @@ def _route(counts, least: int):
     return run
 
 
-def _pack(path: str, end: int, length: int, counts, texts: int, mean: float):
-    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+def _pack_shard(part: pa.RecordBatch, path: str, end: int, length: int, rarity: np.ndarray, mean: float, free: int) -> pa.RecordBatch:
+    """The pieces of one shard, whose sequences are numbered from ``free`` on."""
+    pieces = cut_pieces(part["text"])
+    ids = [np.append(x, np.uint32(end)).astype("<u4") for x in token_ids(part["text"], pieces, path)]
+    sizes = np.array([len(x) for x in ids])
+    index = Neighbours(pieces.rows(), pieces.codes, len(ids), rarity[pieces.counters()], mean)
+    placed = fill_sequences(sizes, index, length)
+    row, start, size, sequence, offset = np.array(placed, np.int64).T
+    crc = np.array([zlib.crc32(ids[r][s : s + n].tobytes()) for r, s, n, _, _ in placed], np.int64)
+    columns = [part["id"].take(pa.array(row)), *map(pa.array, (start, size, crc, sizes[row], sequence + free, offset))]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+
 
+def _pack(path: str, end: int, length: int, counts, texts: int, mean: float):
     def run(batches):
         held = np.minimum(counts.value, texts)
         rarity = np.maximum(np.log((texts - held + 0.5) / (held + 0.5)), 0.0)
+        del held
         free = TaskContext.get().partitionId() << 32
         for part in slices(batches, size=SHARD_BYTES):
-            pieces = cut_pieces(part["text"])
-            ids = [np.append(x, np.uint32(end)).astype("<u4") for x in token_ids(part["text"], pieces, path)]
-            sizes = np.array([len(x) for x in ids])
-            index = Neighbours(pieces.rows(), pieces.codes, len(ids), rarity[pieces.counters()], mean)
-            placed = fill_sequences(sizes, index, length)
-            row, start, size, sequence, offset = np.array(placed, np.int64).T
-            crc = np.array([zlib.crc32(ids[r][s : s + n].tobytes()) for r, s, n, _, _ in placed], np.int64)
-            columns = [part["id"].take(pa.array(row)), *map(pa.array, (start, size, crc, sizes[row], sequence + free, offset))]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-            free += int(sequence[-1]) + 1
+            # A call of its own, so that the index of one shard is gone before the next is built.
+            packed = _pack_shard(part, path, end, length, rarity, mean, free)
+            free = packed["sequence_id"][-1].as_py() + 1
+            yield packed
 
     return run
 

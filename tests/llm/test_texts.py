@@ -1,11 +1,14 @@
 """Operators on whole texts: exact results on odd rows, round trips, accuracy on held-out rows."""
 
+import gc
 import itertools
 import math
 import os
 import re
+import weakref
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -148,6 +151,28 @@ def test_packing_brings_similar_texts_together(spark, monkeypatch):
     assert len(sequences) > 100 and np.mean([held[s] for s in range(subjects)]) < 5
 
 
+def test_packing_holds_one_index_at_a_time(monkeypatch):
+    # Made-up texts, four shards of them.
+    texts = [f"subject{i % 7} word{i} and more" for i in range(200)]
+    monkeypatch.setattr(packing, "SHARD_BYTES", sum(map(len, texts)) // 4 + 50)
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    alive, seen = weakref.WeakSet(), []
+
+    class Watched(packing.Neighbours):
+        def __init__(self, *args):
+            seen.append(len(alive))
+            alive.add(self)
+            super().__init__(*args)
+
+    monkeypatch.setattr(packing, "Neighbours", Watched)
+    rows = pa.RecordBatch.from_pydict({"id": list(range(200)), "text": texts})
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    counts = SimpleNamespace(value=np.ones(packing.COUNTERS, np.int64))
+    packed = pa.Table.from_batches(packing._pack(path, 1, 64, counts, 200, 4.0)([rows])).to_pandas()
+    assert seen == [0] * 4 and set(packed["id"]) == set(range(200))
+    assert (packed.groupby("sequence_id")["length"].sum() <= 64).all()
+
+
 def test_packing_nothing(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     assert packing.pack_texts(spark.createDataFrame([], "id long, text string"), path).collect() == []
@@ -319,6 +344,18 @@ def test_languages_of_long_texts_are_learned(spark):
     assert {r.id: r.lang_pred for r in language.identify_languages(texts, samples).collect()} == {1: "en", 2: "de"}
 
 
+def test_workers_forget_the_languages_of_earlier_tasks(spark):
+    texts = spark.createDataFrame([(i, "the mat") for i in range(64)], "id long, text string").repartition(16)
+    assert language.identify_languages(texts, {"en": " the mat "}).filter("lang_pred = 'en'").count() == 64
+
+    def held(batches):
+        for _ in batches:
+            gc.collect()
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "SuffixAutomaton" for x in gc.get_objects())]})
+
+    assert texts.mapInArrow(held, "n long").filter("n > 0").isEmpty()
+
+
 def test_languages_are_learned_from_every_labelled_text(spark):
     # Made-up words, one for each text.
     rows = spark.range(2000).selectExpr("id", "concat('w', id, 'x') as text", "'en' as lang")
